@@ -1,0 +1,87 @@
+"""Joins of a large point or fact table to a pool dimension, safe under key skew.
+
+One pool may hold a large share of all points. A dimension with a proven row
+bound is broadcast, so the large side never shuffles. Beyond that bound the
+join shuffles on the key plus a salt: points of hot keys are spread over
+``salt_buckets`` salts by a hash of the row, and the matching dimension rows
+are copied once per salt. Salts come from a hash, not a random number, so a
+recomputed task routes every row the same way.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_HOT_KEY_ROWS = 5_000_000
+DEFAULT_SALT_BUCKETS = 64
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int) -> DataFrame:
+    """Keys holding at least ``min_rows`` rows; there are at most ``rows / min_rows`` of them."""
+    return (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .count()
+        .where(F.col("count") >= min_rows)
+        .select(F.col(key).alias("_hot_key"), F.lit(True).alias("_is_hot"))
+    )
+
+
+def dimension_join(
+    big: DataFrame,
+    dim: DataFrame,
+    big_key: str,
+    dim_key: str,
+    how: str = "inner",
+    condition: Column | None = None,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
+    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    salt_columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Join ``big`` to ``dim`` on ``big_key = dim_key`` (and ``condition``).
+
+    Column names must be distinct across the two sides. ``how`` is 'inner' or
+    'left' (the big side is kept). The size check runs one bounded count on
+    the dimension; the hot-key scan, only when needed, one count per key.
+    """
+    key_match = F.col(big_key) == F.col(dim_key)
+    cond = key_match if condition is None else key_match & condition
+    if has_at_most(dim, max_broadcast_rows):
+        return big.join(F.broadcast(dim), cond, how)
+
+    hot = hot_keys(big, big_key, hot_key_rows)
+    if not has_at_most(hot, max_broadcast_rows):
+        raise ValueError("too many hot keys to route; raise hot_key_rows")
+    hot = F.broadcast(hot)
+    cols = list(salt_columns or big.columns)
+    salted_big = (
+        big.join(hot, F.col(big_key) == F.col("_hot_key"), "left")
+        .withColumn(
+            "_salt_big",
+            F.when(F.col("_is_hot"), F.pmod(F.xxhash64(*cols), F.lit(salt_buckets))).otherwise(F.lit(0)),
+        )
+        .drop("_hot_key", "_is_hot")
+    )
+    salted_dim = (
+        dim.join(hot, F.col(dim_key) == F.col("_hot_key"), "left")
+        .withColumn(
+            "_salt_dim",
+            F.explode(
+                F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
+                .otherwise(F.array(F.lit(0)))
+            ),
+        )
+        .drop("_hot_key", "_is_hot")
+    )
+    salted_cond = cond & (F.col("_salt_big") == F.col("_salt_dim"))
+    return salted_big.join(salted_dim, salted_cond, how).drop("_salt_big", "_salt_dim")
