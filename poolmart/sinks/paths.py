@@ -30,3 +30,8 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(p) if s.isFile())
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
