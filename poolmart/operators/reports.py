@@ -66,8 +66,9 @@ def typed_metrics(df: DataFrame) -> list[tuple[str, str, Column]]:
     for f in df.schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, T.ArrayType):
-            out.append((f.name, "mean_length", F.avg(F.size(c))))
-            out.append((f.name, "max_length", F.max(F.size(c)).cast("double")))
+            length = F.when(c.isNotNull(), F.size(c))
+            out.append((f.name, "mean_length", F.avg(length)))
+            out.append((f.name, "max_length", F.max(length).cast("double")))
         elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             out.append((f.name, "sum", F.coalesce(F.sum(c), F.lit(0.0))))
             out.append((f.name, "mean", F.avg(c)))
