@@ -137,9 +137,13 @@ def dedupe_history(points: DataFrame) -> DataFrame:
 
 
 def new_pool_history(points: DataFrame, fetched: DataFrame) -> DataFrame:
-    """Fetched history rows of pools that have no stored history."""
+    """Fetched history rows of pools that have no stored history.
+
+    Keys compare null-safely, so rows of a null pool id are added once and a
+    rerun on the output adds nothing.
+    """
     known = points.select(F.col("pool_id").alias("_known")).distinct()
-    return fetched.join(known, F.col("pool_id") == F.col("_known"), "left_anti").select(*POINT_COLUMNS)
+    return fetched.join(known, F.col("pool_id").eqNullSafe(F.col("_known")), "left_anti").select(*POINT_COLUMNS)
 
 
 def backfill_new_pools(points: DataFrame, fetched: DataFrame) -> DataFrame:
