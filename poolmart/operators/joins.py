@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_HOT_KEY_ROWS = 5_000_000
 DEFAULT_SALT_BUCKETS = 64
+DEFAULT_MAX_HOT_KEYS = 100_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -47,6 +48,7 @@ def dimension_join(
     hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
     salt_columns: Sequence[str] | None = None,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
     """Join ``big`` to ``dim`` on ``big_key = dim_key`` (and ``condition``).
 
@@ -60,7 +62,7 @@ def dimension_join(
         return big.join(F.broadcast(dim), cond, how)
 
     hot = hot_keys(big, big_key, hot_key_rows)
-    if not has_at_most(hot, max_broadcast_rows):
+    if not has_at_most(hot, max_hot_keys):
         raise ValueError("too many hot keys to route; raise hot_key_rows")
     hot = F.broadcast(hot)
     cols = list(salt_columns or big.columns)

@@ -1,0 +1,32 @@
+"""The salted shuffle join gives the same rows as the broadcast join, hot pools included."""
+
+import os
+
+from pyspark.sql import functions as F
+
+from poolmart import tables
+from poolmart.operators import versions
+from poolmart.operators.dimension import latest_snapshot, pool_dimension
+from poolmart.operators.facts import enrich_history, historical_facts
+from poolmart.operators.joins import hot_keys
+from tests.compare import rows_of
+
+FORCE_SALT = {"max_broadcast_rows": 0, "hot_key_rows": 50, "salt_buckets": 7}
+
+
+def test_salted_paths_match_broadcast(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    points = tables.pool_points(spark, root)
+    snaps = tables.pool_snapshots(spark, root)
+    assert hot_keys(points, "pool_id", 50).count() > 0
+    dim = pool_dimension(snaps)
+    assert rows_of(historical_facts(points, dim, **FORCE_SALT).collect()) == rows_of(historical_facts(points, dim).collect())
+    latest = latest_snapshot(snaps)
+    assert rows_of(enrich_history(points, latest, **FORCE_SALT).collect()) == rows_of(enrich_history(points, latest).collect())
+    v = versions.rebuild(snaps)
+    salted = versions.asof_facts(points, v, **FORCE_SALT)
+    assert rows_of(salted.collect()) == rows_of(versions.asof_facts(points, v).collect())
+    plan = salted._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    assert "PythonUDF" not in historical_facts(points, dim)._jdf.queryExecution().executedPlan().toString()
+    assert points.where(F.col("pool_id").isNull()).count() == 0
