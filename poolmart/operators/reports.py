@@ -7,6 +7,7 @@ than its share of the scan.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -201,10 +202,95 @@ def value_histogram(df: DataFrame, column: str = "tvl_usd", bins: int = 10) -> D
     ).orderBy("bin")
 
 
+def kth_values(values: DataFrame, ranks: Sequence[int], max_collect: int = 50_000, accuracy: int = 10_000) -> dict[int, float]:
+    """Exact k-th smallest values (0-based ranks) of the one-column DataFrame ``values``.
+
+    Each rank starts with the whole value range as its window. While the
+    windows together hold more than ``max_collect`` values, approximate
+    quantiles of the values propose narrower bounds around each rank, and
+    one exact count per window checks that the rank still falls inside.
+    Once small enough, only the windows' values are collected and indexed.
+    No step holds more than ``max_collect`` values in one place.
+    """
+    v = F.col(values.columns[0])
+    wanted = sorted(set(ranks))
+    windows = {k: (None, None, 0) for k in wanted}
+    resolved: dict[int, float] = {}
+
+    def inside(lo, hi):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (v >= F.lit(lo))
+        if hi is not None:
+            cond = cond & (v <= F.lit(hi))
+        return cond
+
+    for _ in range(8):
+        if not windows:
+            break
+        sizes = values.agg(*[F.count_if(inside(lo, hi)).alias(f"k{k}") for k, (lo, hi, _) in windows.items()]).first()
+        if sum(sizes[f"k{k}"] for k in windows) <= max_collect:
+            break
+        eps = 4.0 / accuracy
+        probs = []
+        for k, (lo, hi, below) in windows.items():
+            size = sizes[f"k{k}"]
+            f = (k - below) / max(size, 1)
+            probs.append((k, max(f - eps, 0.0), min(f + eps, 1.0)))
+        aggs = []
+        for k, a, b in probs:
+            lo, hi, _ = windows[k]
+            part = F.when(inside(lo, hi), v)
+            aggs.append(F.percentile_approx(part, F.array(F.lit(a), F.lit(b)), accuracy).alias(f"q{k}"))
+        bounds = values.agg(*aggs).first()
+        counts = values.agg(*[
+            F.struct(
+                F.count_if(inside(*windows[k][:2]) & (v < F.lit(bounds[f"q{k}"][0]))).alias("b"),
+                F.count_if(inside(*windows[k][:2]) & (v <= F.lit(bounds[f"q{k}"][1]))).alias("e"),
+            ).alias(f"c{k}")
+            for k, _, _ in probs
+        ]).first()
+        for k, _, _ in probs:
+            lo, hi, below = windows[k]
+            c_lo, c_hi = bounds[f"q{k}"]
+            b, e = counts[f"c{k}"]["b"], counts[f"c{k}"]["e"]
+            if below + b <= k < below + e:
+                windows[k] = (c_lo, c_hi, below + b)
+                if c_lo == c_hi:
+                    resolved[k] = c_lo
+                    del windows[k]
+    if not windows:
+        return resolved
+    union = F.lit(False)
+    for lo, hi, _ in windows.values():
+        union = union | inside(lo, hi)
+    picked = sorted(r[0] for r in values.where(union).collect())
+    out = dict(resolved)
+    for k, (lo, hi, below) in windows.items():
+        in_window = [x for x in picked if (lo is None or x >= lo) and (hi is None or x <= hi)]
+        out[k] = in_window[k - below]
+    return out
+
+
+def exact_quantiles(values: DataFrame, probs: Sequence[float], n: int, **options) -> list[float | None]:
+    """Exact quantiles, interpolated linearly at ``p (n - 1)`` of the sorted values, without one-group buffers."""
+    if n == 0:
+        return [None for _ in probs]
+    positions = [p * (n - 1) for p in probs]
+    ranks = {int(math.floor(x)) for x in positions} | {int(math.ceil(x)) for x in positions}
+    kth = kth_values(values, sorted(ranks), **options)
+    out = []
+    for x in positions:
+        lo, hi = kth[int(math.floor(x))], kth[int(math.ceil(x))]
+        out.append(lo + (hi - lo) * (x - math.floor(x)))
+    return out
+
+
 def profile_columns(df: DataFrame, max_values: int = 10) -> DataFrame:
     """Per column: type, nulls and null percentage; exact statistics for doubles; distinct text values.
 
-    Quantiles are exact, interpolated at ``p (n - 1)``. Distinct text values
+    Quantiles are exact, interpolated at ``p (n - 1)``, found by
+    ``exact_quantiles`` rather than a single buffer of all values. Distinct text values
     are listed only for columns with at most ``max_values`` of them: a first
     aggregation counts them, and only those columns are collected, so no
     unbounded list is built. The ``*`` row holds the number of repeated rows.
@@ -221,7 +307,7 @@ def profile_columns(df: DataFrame, max_values: int = 10) -> DataFrame:
                 F.max(v).alias(f"max{i}"),
                 F.avg(v).alias(f"mean{i}"),
                 F.stddev_samp(v).alias(f"sd{i}"),
-                F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
+                F.count(v).alias(f"c{i}"),
             ]
         elif isinstance(f.dataType, T.StringType):
             aggs.append(F.count_distinct(c).alias(f"d{i}"))
@@ -248,7 +334,8 @@ def profile_columns(df: DataFrame, max_values: int = 10) -> DataFrame:
             "q25": None, "q75": None, "distinct": None, "values": None,
         }
         if isinstance(f.dataType, T.DoubleType):
-            q = stats[f"q{i}"] or [None, None, None]
+            finite_values = df.select(finite(f.name).alias("v")).where(F.col("v").isNotNull())
+            q = exact_quantiles(finite_values, [0.25, 0.5, 0.75], stats[f"c{i}"])
             row.update(min=stats[f"min{i}"], max=stats[f"max{i}"], mean=stats[f"mean{i}"],
                        stddev=stats[f"sd{i}"], q25=q[0], median=q[1], q75=q[2])
         elif isinstance(f.dataType, T.StringType):
