@@ -134,3 +134,17 @@ def test_export_history_csv_overflow_writes_nothing(spark, data_dir, tmp_dir):
         with pytest.raises(Exception):
             ep.export_history_csv(spark, root, start="2022-01-01", end="2024-12-31", target=target)
         assert not os.path.exists(target) or not [n for n in os.listdir(target) if n.endswith(".csv")]
+
+
+def test_versioned_refresh_rerun_replaces(spark, data_dir, tmp_dir):
+    from poolmart.sinks.tables import committed_versions, read_table_version
+    from poolmart.operators import versions
+
+    root = os.path.join(data_dir, "odd")
+    target = f"{tmp_dir}/refresh"
+    first = ep.versioned_refresh(spark, root, target=target).collect()
+    second = ep.versioned_refresh(spark, root, target=target).collect()
+    assert rows_of(first) == rows_of(second)
+    assert len(committed_versions(spark, f"{target}/dimension")) == 2
+    dim = read_table_version(spark, f"{target}/dimension", schemas.VERSIONED_DIMENSION)
+    assert rows_of(dim.collect()) == rows_of(versions.rebuild(tables.pool_snapshots(spark, root)).collect())
