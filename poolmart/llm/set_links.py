@@ -1,9 +1,10 @@
 """Exact Jaccard join of documents as sets of word n-grams, up to connected groups.
 
 Two sets can only be similar enough if few elements are in just one of them. The space of
-hashes is cut into more parts than that number allows to differ, so similar sets agree on a
-whole part; a key per part brings them together. Sets that meet form a family, and each
-family is joined exactly:
+hashes is cut into more parts than that number allows to differ, so similar sets agree on
+several whole parts; a key per part brings them together. A set that has too few parts in
+common with all others taken together links to none. The rest form families of sets that
+meet, and each family is joined exactly:
 
 * index lists hold the sets of an element in order of size, and a set reads only the block
   of each list whose sizes can match, skipping what lies before and behind it;
@@ -27,8 +28,6 @@ from pyspark.sql import functions as F
 from poolmart.llm.tables import components, small_side, stored
 from poolmart.llm.words import SPACES, find_words, mix, shingles, spans, text_slices
 
-#: Parts beyond the number that may differ, so that a match on empty parts alone is rare.
-SPARE_PARTS = 3
 #: A block of a family holds about this many sets and elements.
 BLOCK_SETS, BLOCK_ELEMENTS = 2048, 2_000_000
 
@@ -39,6 +38,11 @@ class SizeClass(NamedTuple):
     least: int
     differ: int
 
+    @property
+    def spare(self) -> int:
+        """Parts beyond ``differ + 1``; linked sets agree on one more than these."""
+        return 3 + self.differ // 4
+
 
 @lru_cache(maxsize=8)
 def size_classes(percent: int) -> tuple[SizeClass, ...]:
@@ -57,8 +61,12 @@ def _limits(parts: int) -> np.ndarray:
     return np.array([(k << 64) // parts for k in range(1, parts)], np.uint64)
 
 
-def part_keys(elements: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the parts of one sorted set; different sets that link share at least one."""
+def part_keys(elements: np.ndarray, percent: int) -> list[tuple[int, np.ndarray]]:
+    """Keys of the parts of one sorted set, for pairs with larger and with smaller sets.
+
+    Each list comes with the number of keys that the set shares with any set it links to.
+    Empty parts have no keys, unless there are so many that sets could link by them alone.
+    """
     classes = size_classes(percent)
     own = int(np.searchsorted([c.least for c in classes[:200]], len(elements), "right")) - 1
     sums, out = np.zeros(len(elements) + 1, np.uint64), []
@@ -66,12 +74,13 @@ def part_keys(elements: np.ndarray, percent: int) -> np.ndarray:
     for k in (own, own - 1):
         if k < 0 or not classes[k].differ:
             continue
-        parts = classes[k].differ + 1 + SPARE_PARTS
+        parts = classes[k].differ + 1 + classes[k].spare
         cuts = np.concatenate([[0], np.searchsorted(elements, _limits(parts)), [len(elements)]])
         keys = mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(np.arange(parts, dtype=np.uint64) + np.uint64(k << 32)))
         filled = cuts[1:] > cuts[:-1]
-        out.append(keys if parts - filled.sum() > SPARE_PARTS else keys[filled])
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+        shared = classes[k].spare + 1 - (parts - int(filled.sum()))
+        out.append((shared, keys[filled]) if shared > 0 else (1, keys))
+    return out
 
 
 def _sets(column: pa.Array, size: int):
@@ -85,17 +94,21 @@ def _sets(column: pa.Array, size: int):
 def _describe(batches, size: int, percent: int):
     """Size, digest and part keys of each document's set."""
     for batch in batches:
-        counts, digests, keys = [], [], []
+        counts, digests, needs, keys, lists = [], [], [], [], [0]
         for elements in _sets(batch.column(1), size):
             counts.append(len(elements))
             digests.append((mix(elements).sum(dtype=np.uint64), mix(~elements).sum(dtype=np.uint64)))
-            keys.append(part_keys(elements, percent) if len(elements) else elements)
+            for side, (shared, own) in enumerate(part_keys(elements, percent) if len(elements) else []):
+                needs.append(2 * shared + side)
+                keys.append(own)
+            lists.append(len(keys))
         digest = np.array(digests, np.uint64).reshape(-1, 2).view(np.int64)
         offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
         values = np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
+        both = pa.StructArray.from_arrays([pa.array(needs, pa.int32()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))], ["need", "keys"])
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(counts, pa.int64()), pa.array(digest[:, 0].copy()), pa.array(digest[:, 1].copy()),
-             pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))],
+             pa.ListArray.from_arrays(pa.array(lists, pa.int32()), both)],
             ["doc_id", "n_shingles", "digest_1", "digest_2", "parts"])
 
 
@@ -168,15 +181,21 @@ def linked_documents(docs: DataFrame, id_column: str = "doc_id", text_column: st
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     sets = stored(docs.mapInArrow(
         partial(_describe, size=shingle_words, percent=percent),
-        "doc_id long, n_shingles long, digest_1 long, digest_2 long, parts array<long>"), "sets")
+        "doc_id long, n_shingles long, digest_1 long, digest_2 long, parts array<struct<need: int, keys: array<long>>>"), "sets")
     same = ["n_shingles", "digest_1", "digest_2"]
     first = sets.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("first_id"))
     named = stored(sets.select("doc_id", *same).join(first, same, "left")
                    .select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), "named")
 
     copies = named.where("doc_id <> first_id").select("doc_id")
-    parts = sets.join(small_side(copies, 16), "doc_id", "left_anti").select("doc_id", F.explode("parts").alias("part"))
-    met = parts.select(F.col("doc_id").alias("a"), F.min("doc_id").over(Window.partitionBy("part")).alias("b"))
+    parts = (sets.join(small_side(copies, 16), "doc_id", "left_anti").select("doc_id", F.inline("parts"))
+             .select("doc_id", "need", F.explode("keys").alias("part")))
+    holders = F.count("*").over(Window.partitionBy("part"))
+    shared = stored(parts.withColumn("holders", holders).where("holders > 1").drop("holders"), "shared-parts")
+    # the last bit of need tells the two lists of a set apart
+    similar = shared.groupBy("doc_id", "need").count().where("count >= need div 2").select("doc_id", "need")
+    met = shared.join(similar, ["doc_id", "need"]).select(
+        F.col("doc_id").alias("a"), F.min("doc_id").over(Window.partitionBy("part")).alias("b"))
     families = components(met.where("a <> b"))
     heads = families.select(F.col("component").alias("node"), "component").distinct()
     members = families.union(heads).join(named.select(F.col("doc_id").alias("node"), "n_shingles"), "node")

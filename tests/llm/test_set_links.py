@@ -45,15 +45,16 @@ def test_components_equal_those_of_all_pairs(texts, monkeypatch, size, percent,
     assert [found[k] for k in range(len(rows))] == _brute(rows, size, percent)
 
 
-def test_similar_sets_share_a_part():
+def test_linked_sets_share_the_stated_number_of_parts():
     draw = np.random.default_rng(1)
     for size in (6, 7, 20, 63, 500):
-        for _ in range(20):
-            a = draw.integers(0, 1 << 63, size).astype(np.uint64)
-            swapped = int(size * 0.15 / 1.85)
-            b = np.concatenate([a[swapped:], draw.integers(0, 1 << 63, swapped).astype(np.uint64)])
-            if 100 * (size - swapped) >= 85 * (size + swapped):
-                assert np.intersect1d(set_links.part_keys(np.unique(a), 85), set_links.part_keys(np.unique(b), 85)).size or not swapped
+        for _ in range(40):
+            a = draw.integers(0, 1 << 64, size, np.uint64)
+            gone, new = draw.integers(0, size // 6 + 1, 2)
+            b = np.concatenate([a[gone:], draw.integers(0, 1 << 64, new, np.uint64)])
+            if 100 * (size - gone) >= 85 * (size + new) and gone + new:
+                keys = [set_links.part_keys(np.unique(x), 85) for x in (a, b)]
+                assert any(len(np.intersect1d(p, q)) >= max(m, n) for m, p in keys[0] for n, q in keys[1])
 
 
 def test_empty_table(texts):
