@@ -43,7 +43,7 @@ def filter_protocols(df: DataFrame, protocols: Iterable[str] | DataFrame | None
     """
     if isinstance(protocols, DataFrame):
         wanted = protocols.select(F.col(protocols.columns[0]).alias("_wanted_slug")).distinct()
-        return df.join(F.broadcast(wanted), F.col(column) == F.col("_wanted_slug"), "left_semi")
+        return df.join(wanted, F.col(column) == F.col("_wanted_slug"), "left_semi")
     return df.where(protocol_filter(protocols, column))
 
 

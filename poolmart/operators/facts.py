@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from poolmart import schemas
 from poolmart.functions.addresses import decode_address
 from poolmart.functions.times import as_date, day_of, day_text_range
-from poolmart.operators.joins import dimension_join
 
 MEASURES = list(schemas.MEASURES)
 FACT_COLUMNS = schemas.names(schemas.FACTS)
 POINT_COLUMNS = schemas.names(schemas.POOL_POINTS)
 
 
-def historical_facts(points: DataFrame, dimension: DataFrame, day=None, **join_options) -> DataFrame:
+def historical_facts(points: DataFrame, dimension: DataFrame, day=None) -> DataFrame:
     """Daily facts: every point joined to every dimension row of its pool.
 
     ``timestamp`` is the point's written day, ``pool_id`` the binary address
@@ -40,7 +39,7 @@ def historical_facts(points: DataFrame, dimension: DataFrame, day=None, **join_o
     )
     if day is not None:
         pts = pts.where(F.col("timestamp") == F.lit(as_date(day)))
-    joined = dimension_join(pts, dim, "source_pool_id", "_dim_pool", "inner", **join_options)
+    joined = pts.join(dim, F.col("source_pool_id") == F.col("_dim_pool"))
     return joined.select(
         "timestamp",
         F.col("_address").alias("pool_id"),
@@ -52,7 +51,7 @@ def historical_facts(points: DataFrame, dimension: DataFrame, day=None, **join_o
     )
 
 
-def enrich_history(points: DataFrame, snapshot: DataFrame, **join_options) -> DataFrame:
+def enrich_history(points: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Every point beside the snapshot row(s) of its pool; orphan points kept once with nulls."""
     snap = snapshot.select(
         F.col("pool").alias("_snap_pool"),
@@ -69,7 +68,7 @@ def enrich_history(points: DataFrame, snapshot: DataFrame, **join_options) -> Da
         "pool_id",
         *[F.col(m).alias(f"historical_{m}") for m in MEASURES],
     )
-    joined = dimension_join(pts, snap, "pool_id", "_snap_pool", "left", **join_options)
+    joined = pts.join(snap, F.col("pool_id") == F.col("_snap_pool"), "left")
     return joined.select(
         "timestamp",
         "pool_id",
@@ -84,7 +83,7 @@ def enrich_history(points: DataFrame, snapshot: DataFrame, **join_options) -> Da
     )
 
 
-def pool_series(points: DataFrame, snapshot: DataFrame, address: str, **join_options) -> DataFrame:
+def pool_series(points: DataFrame, snapshot: DataFrame, address: str) -> DataFrame:
     """Enriched series of every pool whose ``pool_old`` equals ``address``, in time order.
 
     The address filter runs on the snapshot before the join, so only the
@@ -92,11 +91,11 @@ def pool_series(points: DataFrame, snapshot: DataFrame, address: str, **join_opt
     """
     chosen = snapshot.where(F.col("pool_old") == F.lit(address))
     pts = points.join(
-        F.broadcast(chosen.select(F.col("pool").alias("_chosen")).distinct()),
+        chosen.select(F.col("pool").alias("_chosen")).distinct(),
         F.col("pool_id") == F.col("_chosen"),
         "left_semi",
     )
-    enriched = enrich_history(pts, chosen, **join_options)
+    enriched = enrich_history(pts, chosen)
     return enriched.select(
         "timestamp",
         "pool_id",

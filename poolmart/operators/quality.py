@@ -333,8 +333,10 @@ def _flags(rules: Sequence[tuple[str, Column]]) -> Column:
 def record_reasons(pools: DataFrame, points: DataFrame, protocols: DataFrame, skipped_charts: DataFrame) -> DataFrame:
     """Every landed record with the names of the record rules it breaks; valid means none.
 
-    NaN breaks sign rules. Reasons follow the listed rule order.
+    NaN breaks sign rules. Reasons follow the listed rule order. ``record``
+    holds the whole record as JSON text.
     """
+    whole = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record")
     pool_rules = [
         ("missing_pool", _null_or_empty("pool")),
         ("missing_protocol_slug", _null_or_empty("protocol_slug")),
@@ -358,14 +360,15 @@ def record_reasons(pools: DataFrame, points: DataFrame, protocols: DataFrame, sk
         ("negative_tvl", _negative("tvl")),
     ]
     out = (
-        pools.select(F.lit("pool").alias("source"), F.col("pool").alias("key"), _flags(pool_rules).alias("reasons"))
-        .unionByName(points.select(F.lit("point").alias("source"), F.col("pool_id").alias("key"), _flags(point_rules).alias("reasons")))
-        .unionByName(protocols.select(F.lit("protocol").alias("source"), F.col("id").alias("key"), _flags(protocol_rules).alias("reasons")))
+        pools.select(F.lit("pool").alias("source"), F.col("pool").alias("key"), _flags(pool_rules).alias("reasons"), whole)
+        .unionByName(points.select(F.lit("point").alias("source"), F.col("pool_id").alias("key"), _flags(point_rules).alias("reasons"), whole))
+        .unionByName(protocols.select(F.lit("protocol").alias("source"), F.col("id").alias("key"), _flags(protocol_rules).alias("reasons"), whole))
         .unionByName(
             skipped_charts.select(
                 F.lit("response").alias("source"),
                 F.col("request_key").alias("key"),
                 F.array(F.lit("failed_response")).alias("reasons"),
+                whole,
             )
         )
     )

@@ -202,83 +202,46 @@ def value_histogram(df: DataFrame, column: str = "tvl_usd", bins: int = 10) -> D
     ).orderBy("bin")
 
 
-def kth_values(values: DataFrame, ranks: Sequence[int], max_collect: int = 50_000, accuracy: int = 10_000) -> dict[int, float]:
+RANK_BINS = 1000
+
+
+def kth_values(values: DataFrame, ranks: Sequence[int]) -> dict[int, float]:
     """Exact k-th smallest values (0-based ranks) of the one-column DataFrame ``values``.
 
-    Each rank starts with the whole value range as its window. While the
-    windows together hold more than ``max_collect`` values, approximate
-    quantiles of the values propose narrower bounds around each rank, and
-    one exact count per window checks that the rank still falls inside.
-    Once small enough, only the windows' values are collected and indexed.
-    No step holds more than ``max_collect`` values in one place.
+    Values are counted in equal bins of a range, and the bin that holds a rank becomes its
+    next range, until that holds a single value. Equal values are counted, never listed, so
+    the driver gets at most ``RANK_BINS`` counts per range whatever the data.
     """
     v = F.col(values.columns[0])
-    wanted = sorted(set(ranks))
-    windows = {k: (None, None, 0) for k in wanted}
-    resolved: dict[int, float] = {}
-
-    def inside(lo, hi):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (v >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (v <= F.lit(hi))
-        return cond
-
-    for _ in range(8):
-        if not windows:
-            break
-        sizes = values.agg(*[F.count_if(inside(lo, hi)).alias(f"k{k}") for k, (lo, hi, _) in windows.items()]).first()
-        if sum(sizes[f"k{k}"] for k in windows) <= max_collect:
-            break
-        eps = 4.0 / accuracy
-        probs = []
-        for k, (lo, hi, below) in windows.items():
-            size = sizes[f"k{k}"]
-            f = (k - below) / max(size, 1)
-            probs.append((k, max(f - eps, 0.0), min(f + eps, 1.0)))
-        aggs = []
-        for k, a, b in probs:
-            lo, hi, _ = windows[k]
-            part = F.when(inside(lo, hi), v)
-            aggs.append(F.percentile_approx(part, F.array(F.lit(a), F.lit(b)), accuracy).alias(f"q{k}"))
-        bounds = values.agg(*aggs).first()
-        counts = values.agg(*[
-            F.struct(
-                F.count_if(inside(*windows[k][:2]) & (v < F.lit(bounds[f"q{k}"][0]))).alias("b"),
-                F.count_if(inside(*windows[k][:2]) & (v <= F.lit(bounds[f"q{k}"][1]))).alias("e"),
-            ).alias(f"c{k}")
-            for k, _, _ in probs
-        ]).first()
-        for k, _, _ in probs:
-            lo, hi, below = windows[k]
-            c_lo, c_hi = bounds[f"q{k}"]
-            b, e = counts[f"c{k}"]["b"], counts[f"c{k}"]["e"]
-            if below + b <= k < below + e:
-                windows[k] = (c_lo, c_hi, below + b)
-                if c_lo == c_hi:
-                    resolved[k] = c_lo
-                    del windows[k]
-    if not windows:
-        return resolved
-    union = F.lit(False)
-    for lo, hi, _ in windows.values():
-        union = union | inside(lo, hi)
-    picked = sorted(r[0] for r in values.where(union).collect())
-    out = dict(resolved)
-    for k, (lo, hi, below) in windows.items():
-        in_window = [x for x in picked if (lo is None or x >= lo) and (hi is None or x <= hi)]
-        out[k] = in_window[k - below]
+    low, high = values.agg(F.min(v), F.max(v)).first()
+    open_, out = {(low, high, 0): sorted(set(ranks))}, {}
+    while open_:
+        following: dict[tuple[float, float, int], list[int]] = {}
+        for (low, high, below), wanted in open_.items():
+            step = high / RANK_BINS - low / RANK_BINS
+            bin_ = F.floor((v - F.lit(low)) / F.lit(step)) if step > 0 else v
+            bins = (
+                values.where(v.between(F.lit(low), F.lit(high))).groupBy(bin_.alias("bin"))
+                .agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("low"), F.max(v).alias("high")).orderBy("low").collect()
+            )
+            for row in bins:
+                for k in [k for k in wanted if below <= k < below + row["n"]]:
+                    if row["low"] == row["high"]:
+                        out[k] = row["low"]
+                    else:
+                        following.setdefault((row["low"], row["high"], below), []).append(k)
+                below += row["n"]
+        open_ = following
     return out
 
 
-def exact_quantiles(values: DataFrame, probs: Sequence[float], n: int, **options) -> list[float | None]:
+def exact_quantiles(values: DataFrame, probs: Sequence[float], n: int) -> list[float | None]:
     """Exact quantiles, interpolated linearly at ``p (n - 1)`` of the sorted values, without one-group buffers."""
     if n == 0:
         return [None for _ in probs]
     positions = [p * (n - 1) for p in probs]
     ranks = {int(math.floor(x)) for x in positions} | {int(math.ceil(x)) for x in positions}
-    kth = kth_values(values, sorted(ranks), **options)
+    kth = kth_values(values, sorted(ranks))
     out = []
     for x in positions:
         lo, hi = kth[int(math.floor(x))], kth[int(math.ceil(x))]
@@ -361,6 +324,49 @@ def protocol_daily_tvl(facts: DataFrame) -> DataFrame:
     )
 
 
+def protocol_share_by_chain(facts: DataFrame) -> DataFrame:
+    """Each protocol's share of its chain's summed TVL on every day.
+
+    A null chain is a chain of its own. The share is null where the chain's sum is NaN or not
+    above 0; negative TVL counts as it is.
+    """
+    daily = protocol_daily_tvl(facts).drop("pools")
+    total = F.sum("tvl_usd").over(Window.partitionBy("timestamp", "chain"))
+    usable = (F.col("chain_tvl_usd") > 0) & ~F.isnan("chain_tvl_usd")
+    return daily.withColumn("chain_tvl_usd", total).select(
+        "timestamp", "chain", "protocol_slug", "tvl_usd", "chain_tvl_usd",
+        F.when(usable, F.col("tvl_usd") / F.col("chain_tvl_usd")).alias("share"),
+    )
+
+
+def pool_changes(points: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Per pool and day, the change of TVL and APY against the pool's previous reported day.
+
+    A day counts with its latest point: greatest timestamp text, then latest fetch, then
+    greatest TVL and APY. Changes are null where either value is null or NaN, and the
+    percentage also where the previous TVL is not above 0.
+    """
+    known = dimension.select(F.col("pool_id").alias("_known")).distinct()
+    order = F.struct("timestamp", "fetched_at", "tvl_usd", "apy")
+    days = (
+        points.join(known, F.col("pool_id") == F.col("_known"), "left_semi")
+        .withColumn("day", day_of("timestamp")).where(F.col("day").isNotNull())
+        .groupBy("pool_id", "day").agg(F.max(order).alias("last"))
+        .select("pool_id", "day", "last.tvl_usd", "last.apy")
+    )
+    pool = Window.partitionBy("pool_id").orderBy("day")
+
+    def change(name: str) -> Column:
+        now, before = F.col(name), F.lag(name).over(pool)
+        return F.when(~F.isnan(now) & ~F.isnan(before), now - before)
+
+    before = F.lag("tvl_usd").over(pool)
+    return days.select(
+        "pool_id", "day", "tvl_usd", "apy", F.lag("day").over(pool).alias("previous_day"), change("tvl_usd").alias("tvl_change"),
+        F.when(before > 0, 100 * change("tvl_usd") / before).alias("tvl_change_pct"), change("apy").alias("apy_change"),
+    )
+
+
 def protocol_chain_report(facts: DataFrame) -> DataFrame:
     """Per protocol and chain: pools, points, first and last day, last day's TVL and mean APY.
 

@@ -277,8 +277,8 @@ def json_round_trip(spark: SparkSession, root: str, target: str | None = None) -
 def validate_records(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Every landed pool, point and protocol record checked against record rules.
 
-    Valid records are written to ``valid``; rejected ones, with their
-    reasons, to ``rejected``.
+    Whole records are written as JSON text, valid ones under ``valid=true`` and
+    rejected ones with their reasons under ``valid=false``.
     """
     _prep(spark)
     target = target or new_work_dir(spark, "validate_records")
@@ -287,7 +287,7 @@ def validate_records(spark: SparkSession, root: str, target: str | None = None)
         responses.pool_snapshot_rows(r), responses.chart_points(r), responses.protocol_rows(r), responses.skipped_charts(r)
     )
     checked.write.mode("errorifexists").partitionBy("valid").parquet(target)
-    back = spark.read.parquet(target)
+    back = spark.read.schema("source string, key string, reasons array<string>, record string, valid boolean").parquet(target)
     return back.select("source", "key", "reasons", "valid")
 
 
@@ -320,11 +320,14 @@ def initial_load(spark: SparkSession, root: str, protocols=None, target: str | N
 
 
 def daily_update(spark: SparkSession, root: str, day=DEFAULT_DAY, protocols=None, target: str | None = None) -> DataFrame:
-    """One day's facts appended once behind the daily gate, into a new fact table unless one is given."""
+    """One day's facts appended once behind the daily gate, into a new fact table unless one is given.
+
+    Load markers are kept beside the target, in ``<target>_markers``.
+    """
     _prep(spark)
     work = new_work_dir(spark, "daily_update")
     target = target or jobs.fresh_fact_table(spark, f"{work}/facts")
-    return jobs.daily_update(_points(spark, root), _snapshots(spark, root), target, day, protocols, f"{work}/markers")
+    return jobs.daily_update(_points(spark, root), _snapshots(spark, root), target, day, protocols, f"{target}_markers")
 
 
 def catch_up_days(spark: SparkSession, root: str, start=RANGE_START, end=RANGE_END, protocols=None, target: str | None = None) -> DataFrame:
@@ -332,7 +335,7 @@ def catch_up_days(spark: SparkSession, root: str, start=RANGE_START, end=RANGE_E
     _prep(spark)
     work = new_work_dir(spark, "catch_up_days")
     target = target or jobs.fresh_fact_table(spark, f"{work}/facts")
-    return jobs.catch_up_days(_points(spark, root), _snapshots(spark, root), target, start, end, protocols, f"{work}/markers")
+    return jobs.catch_up_days(_points(spark, root), _snapshots(spark, root), target, start, end, protocols, f"{target}_markers")
 
 
 def replace_date_range(spark: SparkSession, root: str, start=RANGE_START, end=RANGE_END, protocols=None, target: str | None = None) -> DataFrame:
@@ -433,6 +436,21 @@ def lookup_pool(spark: SparkSession, root: str, pool: str | None = None) -> Data
     return picked
 
 
+def lookup_protocol(spark: SparkSession, root: str, slug: str | None = None) -> DataFrame:
+    """The record of one protocol by its exact slug (default: the one of largest TVL); fails when absent."""
+    _prep(spark)
+    records = tables.protocols(spark, root)
+    if slug is None:
+        top = reports.top_protocols(records, 1).first()
+        if top is None:
+            raise NotFoundError("no protocol has a TVL")
+        slug = top["slug"]
+    picked = records.where(F.col("slug") == F.lit(slug)).orderBy(F.desc_nulls_last("tvl"), "id").limit(1)
+    if picked.isEmpty():
+        raise NotFoundError(f"protocol {slug} not found")
+    return picked
+
+
 def top_pools_by_tvl(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The k pools with the largest TVL in the newest snapshot."""
     _prep(spark)
@@ -451,6 +469,18 @@ def protocol_daily_tvl(spark: SparkSession, root: str, protocols=None) -> DataFr
     return reports.protocol_daily_tvl(_facts(spark, root, protocols))
 
 
+def protocol_share_by_chain(spark: SparkSession, root: str, protocols=None) -> DataFrame:
+    """Each protocol's share of its chain's TVL per day, to see which protocols a chain depends on."""
+    _prep(spark)
+    return reports.protocol_share_by_chain(_facts(spark, root, protocols))
+
+
+def pool_apy_changes(spark: SparkSession, root: str, protocols=None) -> DataFrame:
+    """Change of TVL and APY per pool since its previous reported day, for spotting jumps."""
+    _prep(spark)
+    return reports.pool_changes(_points(spark, root), build_dimension(_snapshots(spark, root), protocols))
+
+
 def history_in_range(spark: SparkSession, root: str, start=RANGE_START, end=RANGE_END) -> DataFrame:
     """History points whose written day lies in an inclusive range."""
     _prep(spark)
@@ -677,7 +707,7 @@ def approx_distinct_pools(spark: SparkSession, root: str, protocols=None) -> Dat
 def conform_schema(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     """The load log cast to its declared types, with the cells that failed to cast."""
     _prep(spark)
-    return quality.conform_load_markers(tables.load_markers(spark, root), strict)
+    return quality.conform_load_markers(spark.read.parquet(tables.table_path(root, "load_markers")), strict)
 
 
 # ---------------------------------------------------------------- dimension, facts and versions
@@ -745,7 +775,7 @@ def asof_facts_recent(spark: SparkSession, root: str, as_of="2024-12-24", days:
     start = end - dt.timedelta(days=days - 1)
     dim = versions.rebuild(_snapshots(spark, root), protocols, BOOTSTRAP)
     f = versions.asof_facts(_points(spark, root), dim, start, end)
-    f.repartition("timestamp").write.mode("errorifexists").partitionBy("timestamp").parquet(target)
+    files.spread_by(f, "timestamp").write.mode("errorifexists").partitionBy("timestamp").parquet(target)
     return table_sinks.read_fact_table(spark, target, schemas.ASOF_FACTS)
 
 

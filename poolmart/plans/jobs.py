@@ -20,9 +20,11 @@ from poolmart.operators.facts import backfill_new_pools, historical_facts
 from poolmart.operators.reports import sample_monthly, sample_weekly
 from poolmart.sinks import paths
 from poolmart.sinks.tables import (
+    TargetNotEmptyError,
     append_day_once,
     append_days_once,
     create_fact_table,
+    has_rows,
     read_fact_table,
     read_table_version,
     replace_days,
@@ -42,8 +44,10 @@ def initial_load(points: DataFrame, snapshots: DataFrame, target_root: str, prot
     facts_path = f"{target_root}/facts"
     dim = pool_dimension(snapshots, protocols)
     facts = historical_facts(points, dim)
-    write_new_fact_table(facts, facts_path)
+    if has_rows(spark, facts_path):
+        raise TargetNotEmptyError(f"{facts_path} already holds rows")
     dim.write.mode("overwrite").parquet(f"{target_root}/dimension")
+    write_new_fact_table(facts, facts_path)
     return read_fact_table(spark, facts_path)
 
 
@@ -62,8 +66,8 @@ def catch_up_days(points: DataFrame, snapshots: DataFrame, target_path: str, sta
     rerun leave the same table as one uninterrupted run.
     """
     dim = pool_dimension(snapshots, protocols)
-    facts = historical_facts(points, dim)
     s, e = as_date(start), as_date(end)
+    facts = historical_facts(points.where(day_text_range("timestamp", s, e)), dim)
     candidates = facts.where(F.col("timestamp").between(F.lit(s), F.lit(e)))
     return append_days_once(candidates, target_path, s, e, markers_path).orderBy("target_date")
 
@@ -132,6 +136,8 @@ def scd2_replay(snapshots: DataFrame, root: str, protocols=None, start=versions.
         if d in done:
             dim = spark.read.schema(schemas.struct_type(ddl)).parquet(done[d])
             continue
+        if done and d < max(done):
+            raise ValueError(f"snapshot {d} arrived after {max(done)} was merged")
         step = versions.bootstrap(snapshots, d, protocols, start) if i == 0 else versions.merge(dim, snapshots, d, protocols, start)
         out = f"{root}/as_of={d.isoformat()}/{uuid.uuid4().hex}"
         step.write.mode("errorifexists").parquet(out)
@@ -152,12 +158,13 @@ def protocol_tvl_tables(chain_history: DataFrame, target_root: str, cutoff="2020
     kept = chain_history.where(
         (F.col("date") >= F.lit(as_date(cutoff))) & (F.col("date") < F.lit(as_date(today)))
     )
-    grains = {"daily": kept, "weekly": sample_weekly(kept), "monthly": sample_monthly(kept)}
-    out = None
-    for grain, df in grains.items():
+    out = daily = None
+    for grain, sample in {"daily": None, "weekly": sample_weekly, "monthly": sample_monthly}.items():
         root = f"{target_root}/{grain}"
-        replace_table(df, root)
-        written = read_table_version(spark, root, schemas.PROTOCOL_CHAIN_HISTORY).select(F.lit(grain).alias("grain"), "*")
+        replace_table(sample(daily) if sample else kept, root)
+        table = read_table_version(spark, root, schemas.PROTOCOL_CHAIN_HISTORY)
+        daily = daily or table
+        written = table.select(F.lit(grain).alias("grain"), "*")
         out = written if out is None else out.unionByName(written)
     return out
 

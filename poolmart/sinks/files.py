@@ -20,13 +20,21 @@ CSV_OPTIONS = {
     "escape": '"',
     "nullValue": "",
     "multiLine": "true",
+    # text keeps its edge spaces; empty text and null are both empty fields, read back as null
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
+def spread_by(df: DataFrame, column: str) -> DataFrame:
+    """Bring rows of one partition value together for writing, in several tasks where there are many."""
+    return df.hint("rebalance", F.col(column))
+
+
 def write_snapshot(df: DataFrame, path: str, partition_column: str) -> None:
     """Write Parquet partitioned by a date column, replacing only the partitions present in ``df``."""
     (
-        df.repartition(partition_column)
+        spread_by(df, partition_column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_column)
@@ -47,7 +55,7 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | str)
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write one CSV file with a header; quotes doubled, null as an empty field."""
-    df.coalesce(1).write.options(**CSV_OPTIONS).mode("error").csv(path)
+    df.repartition(1).write.options(**CSV_OPTIONS).mode("error").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:

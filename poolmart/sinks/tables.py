@@ -21,6 +21,7 @@ from poolmart import schemas
 from poolmart.functions.times import as_date
 from poolmart.operators.quality import daily_gate, gate_by_day
 from poolmart.sinks import paths
+from poolmart.sinks.files import spread_by
 
 DAY_COLUMN = "timestamp"
 FACT_COLUMNS = schemas.names(schemas.FACTS)
@@ -59,8 +60,7 @@ def write_new_fact_table(df: DataFrame, path: str, ddl: str = schemas.FACTS) ->
     if has_rows(spark, path, ddl):
         raise TargetNotEmptyError(f"{path} already holds rows")
     (
-        df.select(*schemas.names(ddl))
-        .repartition(DAY_COLUMN)
+        spread_by(df.select(*schemas.names(ddl)), DAY_COLUMN)
         .write.mode("overwrite")
         .partitionBy(DAY_COLUMN)
         .parquet(path)
@@ -78,6 +78,15 @@ def record_markers(spark: SparkSession, markers_path: str, rows: list[tuple[dt.d
     spark.createDataFrame(data, MARKERS).coalesce(1).write.mode("append").parquet(markers_path)
 
 
+def record_missing_markers(spark: SparkSession, markers_path: str, rows: list[tuple[dt.date, int]]) -> None:
+    """Record loaded days that have no marker yet, such as after a stop between append and marker."""
+    known = set()
+    if rows and paths.exists(spark, markers_path):
+        log = spark.read.schema(MARKERS).parquet(markers_path).where(F.col("target_date").isin([d for d, _ in rows]))
+        known = {r[0] for r in log.select("target_date").distinct().collect()}
+    record_markers(spark, markers_path, [(d, n) for d, n in rows if d not in known])
+
+
 def loaded_days(target: DataFrame, start, end) -> DataFrame:
     """Days of ``[start, end]`` the target already holds, with their row counts (partition-pruned)."""
     return (
@@ -106,12 +115,15 @@ def append_day_once(candidates: DataFrame, target_path: str, day, markers_path:
             status = "empty"
         else:
             target = read_fact_table(spark, target_path)
-            if not target.where(F.col(DAY_COLUMN) == F.lit(d)).isEmpty():
+            held = target.where(F.col(DAY_COLUMN) == F.lit(d)).count()
+            if held:
                 status = "already_loaded"
+                if markers_path:
+                    record_missing_markers(spark, markers_path, [(d, held)])
             elif not verdict["accepted"]:
                 status = "rejected"
             else:
-                cands.coalesce(1).write.mode("append").partitionBy(DAY_COLUMN).parquet(target_path)
+                spread_by(cands, DAY_COLUMN).write.mode("append").partitionBy(DAY_COLUMN).parquet(target_path)
                 if markers_path:
                     record_markers(spark, markers_path, [(d, n)])
                 status = "appended"
@@ -126,8 +138,9 @@ def append_days_once(candidates: DataFrame, target_path: str, start, end, marker
     Each day's outcome is what a day-by-day run in date order would report:
     days are independent, so the gate runs grouped by day, the target is
     checked once for the whole range, and all accepted days are appended in
-    one write. A failed write commits nothing, so a rerun after a stop
-    appends exactly the days still missing.
+    one write. A write that fails before its commit adds nothing, so a rerun
+    appends exactly the days still missing. A stop while files are being
+    moved into place can leave a day in part; rebuild it with ``replace_days``.
     """
     spark = candidates.sparkSession
     s, e = as_date(start), as_date(end)
@@ -145,15 +158,16 @@ def append_days_once(candidates: DataFrame, target_path: str, start, end, marker
             .otherwise(F.lit("appended"))
         )
         outcome = table.select(
-            "target_date", status.alias("status"), F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
+            "target_date", status.alias("status"), F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"), "loaded_rows"
         ).orderBy("target_date")
         decided = outcome.collect()
+        if markers_path:
+            record_missing_markers(spark, markers_path, [(r["target_date"], r["loaded_rows"]) for r in decided if r["loaded_rows"]])
         to_append = [(r["target_date"], r["rows"]) for r in decided if r["status"] == "appended"]
         if to_append:
             chosen = [d for d, _ in to_append]
             (
-                cands.where(F.col(DAY_COLUMN).isin(chosen))
-                .repartition(DAY_COLUMN)
+                spread_by(cands.where(F.col(DAY_COLUMN).isin(chosen)), DAY_COLUMN)
                 .write.mode("append")
                 .partitionBy(DAY_COLUMN)
                 .parquet(target_path)
@@ -182,7 +196,7 @@ def replace_days(new_rows: DataFrame, target_path: str, start, end) -> None:
         held = {r["target_date"] for r in loaded_days(target, s, e).select("target_date").collect()}
         fresh = {r[DAY_COLUMN] for r in rows.select(DAY_COLUMN).distinct().collect()}
         (
-            rows.repartition(DAY_COLUMN)
+            spread_by(rows, DAY_COLUMN)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(DAY_COLUMN)
@@ -217,7 +231,7 @@ def replace_table(df: DataFrame, root: str, partition_by: str | None = None) ->
     version = _version_name()
     writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = df.repartition(partition_by).write.mode("errorifexists").partitionBy(partition_by)
+        writer = spread_by(df, partition_by).write.mode("errorifexists").partitionBy(partition_by)
     writer.parquet(f"{root}/versions/{version}")
     spark.createDataFrame([(version,)], "version string").coalesce(1).write.text(f"{root}/_commits/{version}")
     return version

@@ -94,12 +94,12 @@ def test_backfill_adds_only_new_pools_once(spark, odd):
     assert rows_of(backfill_new_pools(points, fetched.where(F.lit(False))).collect()) == rows_of(points.collect())
 
 
-def test_exact_quantiles_with_small_windows(spark):
+def test_exact_quantiles_with_many_equal_values(spark):
     import random
 
     rng = random.Random(7)
     values = [rng.choice([rng.uniform(-5, 5), 1.0, 2.5, 2.5, 2.5]) for _ in range(5000)]
     df = spark.createDataFrame([(v,) for v in values], "v double")
-    got = reports.exact_quantiles(df, [0.0, 0.25, 0.5, 0.9, 1.0], len(values), max_collect=200, accuracy=100)
+    got = reports.exact_quantiles(df, [0.0, 0.25, 0.5, 0.9, 1.0], len(values))
     want = np.quantile(np.array(values), [0.0, 0.25, 0.5, 0.9, 1.0])
     assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12) for a, b in zip(got, want))
