@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from poolmart.llm.tables import map_texts
 from poolmart.llm.words import PUNCTUATION, find_words, shingles, text_slices
 
 #: Items searched for in one pass over the documents, by number and bytes of text.
@@ -163,6 +164,6 @@ def find_leaks(docs: DataFrame, items: DataFrame, shingle_words: int = 5, simila
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     usable = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null")
-    found = [texts.mapInArrow(partial(_search, index=ItemIndex(group, shingle_words), similarity=similarity), MATCHES)
+    found = [map_texts(texts, partial(_search, index=ItemIndex(group, shingle_words), similarity=similarity), MATCHES)
              for group in _passes(usable)]
     return reduce(DataFrame.unionAll, found) if found else spark.createDataFrame([], MATCHES)

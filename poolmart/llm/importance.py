@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from poolmart.llm.tables import stored
+from poolmart.llm.tables import map_texts, stored
 from poolmart.llm.words import SPACES, find_words, shingles, text_slices
 
 BUCKET_BITS = 16
@@ -75,7 +75,7 @@ def weigh_documents(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataF
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     # at most MOST_TARGETS short rows
     marked = texts.join(F.broadcast(chosen), "doc_id", "left").select("text", F.coalesce(~F.col("measured"), F.lit(False)))
-    sums = marked.mapInArrow(_count, "bucket long, raw long, target long").groupBy("bucket").agg(F.sum("raw"), F.sum("target")).collect()
+    sums = map_texts(marked, _count, "bucket long, raw long, target long").groupBy("bucket").agg(F.sum("raw"), F.sum("target")).collect()
     counts = np.zeros((2, 1 << BUCKET_BITS))
     for bucket, raw, target in sums:
         counts[:, bucket] = raw, target
@@ -83,7 +83,7 @@ def weigh_documents(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataF
     if counts[1].any():
         expected = counts[0] * counts[1].sum() / counts[0].sum()
         ratios = np.log((counts[1] + PRIOR) / (expected + PRIOR))
-    weighed = texts.mapInArrow(partial(_weigh, ratios=ratios), "doc_id long, log_weight double")
+    weighed = map_texts(texts, partial(_weigh, ratios=ratios), "doc_id long, log_weight double")
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / F.lit(float(1 << 53))
     return (weighed.withColumn("noisy_weight", F.col("log_weight") - F.log(-F.log(uniform)))
             .join(F.broadcast(chosen), "doc_id", "left").withColumn("measured", F.coalesce("measured", F.lit(False))))

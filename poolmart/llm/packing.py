@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from poolmart.llm.tables import stored
+from poolmart.llm.tables import map_texts, stored
 from poolmart.llm.tokens import ENCODE_BYTES, encoder
 from poolmart.llm.words import text_slices
 
@@ -131,8 +131,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_i
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string"))
     schema = "doc_id long, piece long, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
-    pieces = stored(texts.mapInArrow(
-        partial(_pieces, vocabulary=vocabulary, capacity=capacity, end_id=end_id, with_ids=with_ids), schema), "pieces")
+    pieces = stored(map_texts(texts, partial(_pieces, vocabulary=vocabulary, capacity=capacity, end_id=end_id, with_ids=with_ids), schema), "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     plan = docs.sparkSession.createDataFrame(
         plan_best_fit(counts, capacity), "length long, first long, count long, each long, sequence long, place long")

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from poolmart.llm.tables import components, small_side, stored
+from poolmart.llm.tables import components, map_texts, small_side, stored
 from poolmart.llm.words import SPACES, find_words, mix, shingles, spans, text_slices
 
 #: A block of a family holds about this many sets and elements.
@@ -179,8 +179,7 @@ def linked_documents(docs: DataFrame, id_column: str = "doc_id", text_column: st
     count as one document. Other columns of ``docs`` are not read.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    sets = stored(docs.mapInArrow(
-        partial(_describe, size=shingle_words, percent=percent),
+    sets = stored(map_texts(docs, partial(_describe, size=shingle_words, percent=percent),
         "doc_id long, n_shingles long, digest_1 long, digest_2 long, parts array<struct<need: int, keys: array<long>>>"), "sets")
     same = ["n_shingles", "digest_1", "digest_2"]
     first = sets.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("first_id"))
@@ -203,8 +202,8 @@ def linked_documents(docs: DataFrame, id_column: str = "doc_id", text_column: st
         F.count("*") / F.lit(BLOCK_SETS), F.sum("n_shingles") / F.lit(BLOCK_ELEMENTS))).alias("blocks"))
     members = stored(members.join(blocks, "component").select(F.col("node").alias("doc_id"), "component", "blocks"), "families")
 
-    elements = docs.join(small_side(members, 32), "doc_id").select("text", "doc_id", "component", "blocks").mapInArrow(
-        partial(_elements, size=shingle_words), "doc_id long, component long, blocks long, elements binary")
+    similar_texts = docs.join(small_side(members, 32), "doc_id").select("text", "doc_id", "component", "blocks")
+    elements = map_texts(similar_texts, partial(_elements, size=shingle_words), "doc_id long, component long, blocks long, elements binary")
     own = F.pmod(F.xxhash64("doc_id"), "blocks")
     others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: (k != own) | (F.col("blocks") == 1))
     tasks = elements.select("*", F.explode(others).alias("other")).select(

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolmart.session import new_work_dir
 
+#: Rows that a Python worker gets at once. Texts are long, and its memory holds a few batches.
+BATCH_ROWS = 1000
+
 #: A table is sent to every executor only if it is known to be no larger.
 BROADCAST_BYTES = 32 << 20
 
@@ -18,6 +23,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def map_texts(texts: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` in batches of few rows; the session keeps that setting."""
+    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return texts.mapInArrow(function, schema)
+
+
 def small_side(df: DataFrame, row_bytes: int) -> DataFrame:
     """Mark a stored table for broadcast if its rows fit; otherwise leave it to a shuffled join."""
     return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df

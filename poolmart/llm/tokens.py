@@ -18,7 +18,7 @@ from poolmart.llm.words import TextSlice, hash_runs, spans
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 #: Bytes of text encoded at once.
-ENCODE_BYTES = 4 << 20
+ENCODE_BYTES = 2 << 20
 #: First bytes of characters that may be white space, beside ASCII up to the space.
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 

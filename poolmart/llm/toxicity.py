@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from poolmart.llm.tables import map_texts
 from poolmart.llm.words import PUNCTUATION, TextSlice, find_words, text_slices
 
 BUCKET_BITS = 18
@@ -132,7 +133,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     # at most MOST_LABELLED short rows
     examples = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic")
-    counted = examples.mapInArrow(_label_counts, "bucket long, harmless long, toxic long")
+    counted = map_texts(examples, _label_counts, "bucket long, harmless long, toxic long")
     total = examples.groupBy("toxic").count().collect()
     total = {r["toxic"]: r["count"] for r in total}
     if len(total) < 2:
@@ -143,8 +144,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     best = (counted.groupBy("bucket").agg(F.sum("harmless").alias("harmless"), F.sum("toxic").alias("toxic"))
             .where(evidence > LEAST_EVIDENCE).orderBy(F.desc(evidence), "bucket").limit(MOST_FEATURES).select("bucket").collect())
     features = np.array([r[0] for r in best], np.int64)
-    bags = examples.mapInArrow(
-        partial(_bags, chosen=features), "toxic int, sentences int, features array<int>, owners array<int>").toArrow()
+    bags = map_texts(examples, partial(_bags, chosen=features), "toxic int, sentences int, features array<int>, owners array<int>").toArrow()
     lists = bags["features"].combine_chunks(), bags["owners"].combine_chunks()
     doc = np.repeat(np.arange(bags.num_rows), np.diff(lists[0].offsets.to_numpy()))
     found, bias = fit_bags(bags["toxic"].to_numpy(), bags["sentences"].to_numpy(), doc,
@@ -179,4 +179,4 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     ``doc_id`` and ``text`` are read.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string"))
-    return texts.mapInArrow(partial(_score, model=model), "doc_id long, score double, sentences array<struct<start: int, length: int>>")
+    return map_texts(texts, partial(_score, model=model), "doc_id long, score double, sentences array<struct<start: int, length: int>>")
