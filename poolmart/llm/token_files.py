@@ -62,11 +62,14 @@ def count_tokens(spark: SparkSession, folder: str, end_id: int, width: int = 2,
     are a document of 0 tokens. Empty files and folders give no rows; bytes after the last whole
     id are ignored.
     """
-    names = spark.createDataFrame([(f,) for f in list_files(spark, folder)], "file string")
+    files = list_files(spark, folder)
+    names = spark.createDataFrame([(f,) for f in files], "file string")
     sizes = names.mapInArrow(partial(_sizes, width=width), "file string, tokens long").where("tokens > 0")
     last = F.expr(f"(tokens - 1) div {block_tokens}")
     blocks = sizes.select("file", "tokens", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block"))
-    found = blocks.repartition("file", "block").mapInArrow(
+    # a stated number, as the few bytes of these rows say nothing of the work behind them
+    tasks = max(len(files), spark.sparkContext.defaultParallelism)
+    found = blocks.repartition(tasks, "file", "block").mapInArrow(
         partial(_separators, width=width, end_id=end_id, block_tokens=block_tokens), "file string, block long, tokens long, ends array<long>")
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     stitched = found.select(
