@@ -61,8 +61,8 @@ def parse_instant(c: str | Column) -> Column:
 
 
 def epoch_day(c: str | Column) -> Column:
-    """UTC calendar date of epoch seconds, independent of the session zone."""
-    c = _col(c).cast("double")
+    """UTC calendar date of epoch seconds, independent of the session zone; null when not a number."""
+    c = _col(c).try_cast("double")
     return F.date_from_unix_date(F.floor(c / 86400).cast("int"))
 
 

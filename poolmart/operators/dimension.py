@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolmart import schemas
+from poolmart.functions.addresses import clean_address
 from poolmart.functions.times import as_date
+from poolmart.operators.sql import pipe
 
 DIMENSION_COLUMNS = schemas.names(schemas.POOL_DIMENSION)
 SNAPSHOT_COLUMNS = schemas.names(schemas.POOL_SNAPSHOTS)
@@ -47,6 +49,26 @@ def filter_protocols(df: DataFrame, protocols: Iterable[str] | DataFrame | None
     return df.where(protocol_filter(protocols, column))
 
 
+def with_clean_address(snapshot: DataFrame) -> DataFrame:
+    """Add the cleaned text of the legacy address."""
+    return snapshot.withColumn("pool_old_clean", clean_address("pool_old"))
+
+
+def largest_first(snapshot: DataFrame) -> DataFrame:
+    """Sort by TVL from largest to smallest; null and NaN come first."""
+    return snapshot.orderBy(F.desc_nulls_first("tvl_usd"))
+
+
+def current_state(snapshots: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]] | None = None) -> DataFrame:
+    """The newest snapshot after a chain of table-to-table steps, each applied to the result before it.
+
+    By default: keep pools with a protocol, add the clean legacy address, largest TVL first.
+    """
+    if steps is None:
+        steps = (filter_protocols, with_clean_address, largest_first)
+    return pipe(latest_snapshot(snapshots), *steps)
+
+
 def pool_dimension(snapshots: DataFrame, protocols=None, day=None) -> DataFrame:
     """Plain dimension: newest snapshot, chosen protocols, ``pool`` renamed ``pool_id``; no deduplication."""
     latest = filter_protocols(latest_snapshot(snapshots, day), protocols)

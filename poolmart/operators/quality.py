@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from poolmart import schemas
 from poolmart.functions.measures import finite
-from poolmart.functions.times import ISO_UTC, as_date, instant, parse_instant
+from poolmart.functions.times import ISO_UTC, as_date, day_of, instant, parse_instant
 
 REQUIRED_NOT_NULL = ("pool_id", "protocol_slug", "chain", "symbol")
 
@@ -297,23 +297,21 @@ def conform_load_markers(markers: DataFrame, strict: bool = False) -> DataFrame:
     return conform_schema(markers, LOAD_MARKER_TYPES, {"loaded_at": parse_instant}, strict)
 
 
-def late_points(points: DataFrame, markers: DataFrame) -> DataFrame:
-    """Per loaded day: points landed after the day's first daily-facts load, and their pools.
-
-    The per-day load times form a small table (one row per loaded day) that
-    is broadcast to the points.
-    """
-    from poolmart.functions.times import day_of
-
-    loads = (
+def first_loads(markers: DataFrame) -> DataFrame:
+    """The time of each day's first daily-facts load (one row per loaded day)."""
+    return (
         markers.where(F.col("data_type") == F.lit("facts_daily"))
         .select("target_date", parse_instant("loaded_at").alias("at"))
         .where(F.col("at").isNotNull())
         .groupBy("target_date")
         .agg(F.min("at").alias("loaded_at"))
     )
+
+
+def late_points(points: DataFrame, markers: DataFrame) -> DataFrame:
+    """Per loaded day: points landed after the day's first daily-facts load, and their pools."""
     pts = points.select("pool_id", "fetched_at", day_of("timestamp").alias("_day"))
-    late = pts.join(F.broadcast(loads), F.col("_day") == F.col("target_date")).where(
+    late = pts.join(first_loads(markers), F.col("_day") == F.col("target_date")).where(
         F.col("fetched_at") > F.col("loaded_at")
     )
     return late.groupBy("target_date", "loaded_at").agg(

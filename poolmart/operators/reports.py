@@ -339,21 +339,27 @@ def protocol_share_by_chain(facts: DataFrame) -> DataFrame:
     )
 
 
-def pool_changes(points: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Per pool and day, the change of TVL and APY against the pool's previous reported day.
+def daily_values(points: DataFrame, dimension: DataFrame) -> DataFrame:
+    """TVL and APY per pool of the dimension and day, from the day's latest point.
 
-    A day counts with its latest point: greatest timestamp text, then latest fetch, then
-    greatest TVL and APY. Changes are null where either value is null or NaN, and the
-    percentage also where the previous TVL is not above 0.
+    Latest means greatest timestamp text, then latest fetch, then greatest TVL and APY.
     """
     known = dimension.select(F.col("pool_id").alias("_known")).distinct()
     order = F.struct("timestamp", "fetched_at", "tvl_usd", "apy")
-    days = (
+    return (
         points.join(known, F.col("pool_id") == F.col("_known"), "left_semi")
         .withColumn("day", day_of("timestamp")).where(F.col("day").isNotNull())
         .groupBy("pool_id", "day").agg(F.max(order).alias("last"))
         .select("pool_id", "day", "last.tvl_usd", "last.apy")
     )
+
+
+def pool_changes(points: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Per pool and day, the change of TVL and APY against the pool's previous reported day.
+
+    Changes are null where either value is null or NaN, and the percentage also where the
+    previous TVL is not above 0.
+    """
     pool = Window.partitionBy("pool_id").orderBy("day")
 
     def change(name: str) -> Column:
@@ -361,7 +367,7 @@ def pool_changes(points: DataFrame, dimension: DataFrame) -> DataFrame:
         return F.when(~F.isnan(now) & ~F.isnan(before), now - before)
 
     before = F.lag("tvl_usd").over(pool)
-    return days.select(
+    return daily_values(points, dimension).select(
         "pool_id", "day", "tvl_usd", "apy", F.lag("day").over(pool).alias("previous_day"), change("tvl_usd").alias("tvl_change"),
         F.when(before > 0, 100 * change("tvl_usd") / before).alias("tvl_change_pct"), change("apy").alias("apy_change"),
     )
@@ -370,37 +376,28 @@ def pool_changes(points: DataFrame, dimension: DataFrame) -> DataFrame:
 def protocol_chain_report(facts: DataFrame) -> DataFrame:
     """Per protocol and chain: pools, points, first and last day, last day's TVL and mean APY.
 
-    A first aggregation per (protocol, chain, day) shrinks the facts to one
-    row per group and day; the last day's TVL is then ``max_by`` over days.
-    Distinct pools come from a second aggregation; both meet in a join on the
-    small group key.
+    The facts are read once and shrink step by step: to one row per pool and day, per pool,
+    per last day of pools, and per protocol and chain.
     """
+    group = ["protocol_slug", "chain"]
     apy = finite("apy")
-    daily = facts.groupBy("protocol_slug", "chain", "timestamp").agg(
-        F.count(F.lit(1)).alias("points"),
-        F.coalesce(F.sum("tvl_usd"), F.lit(0.0)).alias("tvl"),
-        F.sum(apy).alias("apy_sum"),
-        F.count(apy).alias("apy_n"),
+    days = facts.groupBy(*group, "source_pool_id", "timestamp").agg(
+        F.count(F.lit(1)).alias("points"), F.sum("tvl_usd").alias("tvl"), F.sum(apy).alias("apy"), F.count(apy).alias("apys")
     )
-    groups = daily.groupBy("protocol_slug", "chain").agg(
-        F.sum("points").alias("points"),
-        F.min("timestamp").alias("first_day"),
-        F.max("timestamp").alias("last_day"),
-        F.max_by("tvl", "timestamp").alias("tvl_last_day"),
-        (F.sum("apy_sum") / F.sum("apy_n")).alias("mean_apy"),
+    totals = [F.sum(c).alias(c) for c in ("points", "apy", "apys")]
+    pools = days.groupBy(*group, "source_pool_id").agg(
+        *totals, F.min("timestamp").alias("first_day"), F.max("timestamp").alias("last_day"), F.max_by("tvl", "timestamp").alias("tvl")
     )
-    pools = facts.groupBy(F.col("protocol_slug").alias("_s"), F.col("chain").alias("_c")).agg(
-        F.count_distinct("source_pool_id").alias("pools")
+    last_days = pools.groupBy(*group, "last_day").agg(
+        *totals, F.min("first_day").alias("first_day"), F.sum("tvl").alias("tvl"), F.count("source_pool_id").alias("pools")
     )
-    joined = groups.join(
-        pools,
-        F.col("protocol_slug").eqNullSafe(F.col("_s")) & F.col("chain").eqNullSafe(F.col("_c")),
-        "inner",
-    )
-    return joined.select(
-        "protocol_slug", "chain", "pools", F.col("points").cast("bigint").alias("points"), "first_day", "last_day",
-        F.when(F.col("last_day").isNull(), F.lit(0.0)).otherwise(F.coalesce("tvl_last_day", F.lit(0.0))).alias("tvl_last_day"),
-        "mean_apy",
+    return last_days.groupBy(*group).agg(
+        F.sum("pools").alias("pools"),
+        F.sum("points").alias("points"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+        F.coalesce(F.max_by("tvl", "last_day"), F.lit(0.0)).alias("tvl_last_day"),
+        F.try_divide(F.sum("apy"), F.sum("apys")).alias("mean_apy"),
     )
 
 

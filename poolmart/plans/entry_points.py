@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from poolmart import schemas, tables
 from poolmart.functions import addresses, hashing, jsoncols, measures, names, times, tokens
 from poolmart.operators import facts as facts_ops
-from poolmart.operators import quality, reports, versions
-from poolmart.operators.dimension import latest_snapshot, pool_dimension as build_dimension, reduce_per_pool
+from poolmart.operators import dimension, monitoring, quality, reports, versions
+from poolmart.operators.dimension import latest_snapshot, pool_dimension as build_dimension
 from poolmart.plans import jobs
 from poolmart.session import new_work_dir, use_utc
 from poolmart.sinks import files, tables as table_sinks
@@ -259,6 +259,12 @@ def read_latest_snapshot(spark: SparkSession, root: str, day=None) -> DataFrame:
     return latest_snapshot(_snapshots(spark, root), day)
 
 
+def current_state(spark: SparkSession, root: str, steps=None) -> DataFrame:
+    """The newest snapshot prepared by a chain of table-to-table steps that callers may replace."""
+    _prep(spark)
+    return dimension.current_state(_snapshots(spark, root), steps)
+
+
 def json_round_trip(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Convert api_responses and pool_snapshots to JSON Lines and Parquet and back, and compare."""
     _prep(spark)
@@ -368,6 +374,49 @@ def backfill_new_pools(spark: SparkSession, root: str, target: str | None = None
     return jobs.backfill_history(_points(spark, root), fetched, target)
 
 
+def refresh_from_responses(
+    spark: SparkSession, root: str, snapshots: str | None = None, points: str | None = None, protocols=None, target: str | None = None
+) -> DataFrame:
+    """A run's raw responses merged with the stored snapshots and points into a new, complete fact table.
+
+    ``snapshots`` and ``points`` are paths of the stored tables (default: the landed ones).
+    """
+    _prep(spark)
+    target = target or new_work_dir(spark, "refresh_from_responses")
+    stored_snapshots = tables.read_stored(spark, snapshots or tables.table_path(root, "pool_snapshots"), schemas.POOL_SNAPSHOTS)
+    stored_points = tables.read_stored(spark, points or tables.table_path(root, "pool_points"), schemas.POOL_POINTS)
+    return jobs.refresh_from_responses(_responses(spark, root), stored_snapshots, stored_points, target, protocols)
+
+
+# ---------------------------------------------------------------- monitoring
+
+def daily_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Completeness, repeats, rule violations, orphans and late points for every day of the history."""
+    _prep(spark)
+    return monitoring.daily_quality(_points(spark, root), latest_snapshot(_snapshots(spark, root)), tables.load_markers(spark, root))
+
+
+def pool_anomalies(spark: SparkSession, root: str, days: int = 30, least: int = 7, factor: float = 10.0, protocols=None) -> DataFrame:
+    """Days on which a pool's TVL or APY breaks with its own recent history."""
+    _prep(spark)
+    return monitoring.pool_anomalies(_points(spark, root), _dimension(spark, root, protocols), days, least, factor)
+
+
+def fill_protocol_tvl(spark: SparkSession, root: str, cutoff="2020-01-01", today="2025-01-01") -> DataFrame:
+    """Protocol TVL per chain without gaps: the last reported value is carried forward."""
+    _prep(spark)
+    return monitoring.fill_protocol_tvl(responses.protocol_tvl_points(_responses(spark, root)), cutoff, today)
+
+
+def reconcile_protocol_tvl(spark: SparkSession, root: str, protocols=None) -> DataFrame:
+    """How much of each protocol's self-reported TVL its pools account for, per chain and day."""
+    _prep(spark)
+    r = _responses(spark, root)
+    return monitoring.reconcile_protocol_tvl(
+        _points(spark, root), _dimension(spark, root, protocols), responses.protocol_details(r), responses.protocol_tvl_points(r)
+    )
+
+
 # ---------------------------------------------------------------- streams
 
 def stream_history_facts(spark: SparkSession, root: str, protocols=None, work: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:

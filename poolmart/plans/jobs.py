@@ -16,9 +16,10 @@ from poolmart import schemas
 from poolmart.functions.times import as_date, day_text_range
 from poolmart.operators import versions
 from poolmart.operators.dimension import pool_dimension
-from poolmart.operators.facts import backfill_new_pools, historical_facts
+from poolmart.operators.facts import backfill_new_pools, dedupe_history, historical_facts
 from poolmart.operators.reports import sample_monthly, sample_weekly
 from poolmart.sinks import paths
+from poolmart.sinks.files import write_snapshot
 from poolmart.sinks.tables import (
     TargetNotEmptyError,
     append_day_once,
@@ -31,6 +32,7 @@ from poolmart.sinks.tables import (
     replace_table,
     write_new_fact_table,
 )
+from poolmart.sources import responses as parsers
 
 
 def initial_load(points: DataFrame, snapshots: DataFrame, target_root: str, protocols=None) -> DataFrame:
@@ -180,6 +182,31 @@ def backfill_history(points: DataFrame, fetched: DataFrame, target_root: str) ->
     return spark.read.schema(schemas.struct_type(schemas.POOL_POINTS)).parquet(out)
 
 
+def refresh_from_responses(responses: DataFrame, snapshots: DataFrame, points: DataFrame, target_root: str, protocols=None) -> DataFrame:
+    """Merge a run's raw responses with the stored snapshots and points, and build all facts anew.
+
+    Under the new folder ``target_root`` it writes ``snapshots`` (a fetched snapshot replaces the
+    stored rows of its own date only), ``points`` (the latest version of each), ``dimension``,
+    ``facts`` and ``skipped`` (responses that gave nothing, with the reason). The next run takes
+    this run's snapshots and points as the stored ones; the same responses then change nothing.
+    """
+    spark = responses.sparkSession
+    skipped = parsers.skipped_charts(responses).unionByName(parsers.skipped_snapshots(responses))
+    skipped.write.mode("errorifexists").parquet(f"{target_root}/skipped")
+
+    snapshots_path = f"{target_root}/snapshots"
+    write_snapshot(snapshots, snapshots_path, "snapshot_date")
+    write_snapshot(parsers.pool_snapshot_rows(responses), snapshots_path, "snapshot_date")
+    fetched = parsers.chart_points(responses).where(F.col("pool_id").isNotNull())
+    merged = dedupe_history(points.unionByName(fetched)).drop("versions")
+    merged.write.mode("errorifexists").parquet(f"{target_root}/points")
+
+    def written(name: str, ddl: str) -> DataFrame:
+        return spark.read.schema(schemas.struct_type(ddl)).parquet(f"{target_root}/{name}")
+
+    return initial_load(written("points", schemas.POOL_POINTS), written("snapshots", schemas.POOL_SNAPSHOTS), target_root, protocols)
+
+
 def fresh_fact_table(spark: SparkSession, path: str) -> str:
     """Create an empty fact table at ``path`` and return the path."""
     create_fact_table(spark, path)

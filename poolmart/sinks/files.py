@@ -65,9 +65,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> Data
 def json_to_parquet(spark: SparkSession, json_path: str, parquet_path: str, schema: T.StructType | str) -> DataFrame:
     """Convert JSON records to Parquet under a declared schema, and check the written schema."""
     df = read_json_lines(spark, json_path, schema)
-    df.write.mode("error").parquet(parquet_path)
-    written = spark.read.parquet(parquet_path)
-    declared = df.schema
+    return write_checked(df, parquet_path, df.schema)
+
+
+def write_checked(df: DataFrame, path: str, declared: T.StructType) -> DataFrame:
+    """Write Parquet, check the written columns against the declared ones, and return the written table."""
+    df.write.mode("error").parquet(path)
+    written = df.sparkSession.read.parquet(path)
     got = [(f.name, f.dataType.simpleString()) for f in written.schema.fields]
     want = [(f.name, f.dataType.simpleString()) for f in declared.fields]
     if got != want:

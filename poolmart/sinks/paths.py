@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_empty_file(spark: SparkSession, uri: str) -> bool:
+    """True when the file of an escaped URI, as a DataFrame lists its input files, has no bytes."""
+    p, fs = _fs(spark, spark.sparkContext._jvm.java.net.URI(uri))
+    return fs.getFileStatus(p).getLen() == 0
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path``; empty when it does not exist."""
     p, fs = _fs(spark, path)

@@ -121,10 +121,10 @@ def pool_catalog_rows(responses: DataFrame, keep_source: bool = False) -> DataFr
     return rows.select(*out)
 
 
-def chart_status(responses: DataFrame) -> DataFrame:
-    """Every ``chart`` response with the reason it is skipped, or null when it contributes points."""
-    j = F.from_json("body", CHART_BODY)
-    parsed = responses.where(F.col("endpoint") == F.lit("chart")).select(
+def response_status(responses: DataFrame, endpoint: str = "chart", body_schema: str = CHART_BODY) -> DataFrame:
+    """Every response of an endpoint with the reason it is skipped, or null when it contributes rows."""
+    j = F.from_json("body", body_schema)
+    parsed = responses.where(F.col("endpoint") == F.lit(endpoint)).select(
         "response_id", "request_key", "fetched_at", "http_status", "body", j.alias("j")
     )
     reason = (
@@ -142,7 +142,7 @@ def chart_points(responses: DataFrame, keep_source: bool = False) -> DataFrame:
     ``pool_id`` is the request key and ``fetched_at`` that of the response; a
     pool fetched twice contributes both responses' points.
     """
-    ok = chart_status(responses).where(F.col("skip_reason").isNull())
+    ok = response_status(responses).where(F.col("skip_reason").isNull())
     rows = ok.select("response_id", "request_key", "fetched_at", F.posexplode("j.data").alias("_pos", "r"))
     out = [
         F.col("request_key").alias("pool_id"),
@@ -158,13 +158,22 @@ def chart_points(responses: DataFrame, keep_source: bool = False) -> DataFrame:
     return rows.select(*out)
 
 
-def skipped_charts(responses: DataFrame) -> DataFrame:
-    """``chart`` responses that contribute no points, with the reason."""
-    return chart_status(responses).where(F.col("skip_reason").isNotNull()).select(
+def _skipped(status: DataFrame) -> DataFrame:
+    return status.where(F.col("skip_reason").isNotNull()).select(
         "response_id", "request_key", "fetched_at", "http_status", "skip_reason"
     )
 
 
+def skipped_charts(responses: DataFrame) -> DataFrame:
+    """``chart`` responses that contribute no points, with the reason."""
+    return _skipped(response_status(responses))
+
+
+def skipped_snapshots(responses: DataFrame) -> DataFrame:
+    """``poolsOld`` responses that contribute no snapshot rows, with the reason."""
+    return _skipped(response_status(responses, "poolsOld", POOL_SNAPSHOT_BODY))
+
+
 def _text(c: Column) -> Column:
     return F.coalesce(c, F.lit(""))
 
@@ -194,23 +203,35 @@ def protocol_rows(responses: DataFrame) -> DataFrame:
     )
 
 
-def protocol_chain_history(responses: DataFrame) -> DataFrame:
-    """One TVL point per protocol, version, chain key and date of ``protocol`` responses.
+def protocol_details(responses: DataFrame) -> DataFrame:
+    """Successful ``protocol`` responses whose body is a whole JSON object."""
+    return _ok(responses, "protocol").where(F.json_object_keys("body").isNotNull())
+
+
+def protocol_tvl_points(responses: DataFrame) -> DataFrame:
+    """Every TVL point of ``protocol`` responses with its source; ``tvl_usd`` is null where none is given.
 
     The protocol and version words come from the display name; the date is the
-    UTC day of the epoch seconds; missing or null liquidity counts as 0.
+    UTC day of the epoch seconds.
     """
-    ok = _ok(responses, "protocol").where(F.col("body").rlike(r"^\s*\{"))
-    parsed = ok.select(F.from_json("body", PROTOCOL_DETAIL_BODY).alias("j"))
-    chains = parsed.select(
-        F.col("j.name").alias("name"),
-        F.explode("j.chainTvls").alias("chain", "series"),
+    parsed = protocol_details(responses).select(
+        "request_key", "fetched_at", "response_id", F.from_json("body", PROTOCOL_DETAIL_BODY).alias("j")
     )
-    points = chains.select("name", "chain", F.explode("series.tvl").alias("p"))
-    return points.select(
+    source = ["request_key", "fetched_at", "response_id", "name", "chain"]
+    chains = parsed.select(*source[:3], F.col("j.name").alias("name"), F.explode("j.chainTvls").alias("chain", "series"))
+    return chains.select(*source, F.explode("series.tvl").alias("p")).select(
+        *source[:3],
         protocol_word("name").alias("protocol_slug"),
         version_word("name").alias("protocol_version"),
         "chain",
         epoch_day(F.col("p.date")).alias("date"),
-        F.coalesce(number_text(F.col("p.totalLiquidityUSD")), F.lit(0.0)).alias("total_tvl_usd"),
+        F.col("p.date").try_cast("double").alias("seconds"),
+        number_text(F.col("p.totalLiquidityUSD")).alias("tvl_usd"),
+    )
+
+
+def protocol_chain_history(responses: DataFrame) -> DataFrame:
+    """One TVL point per protocol, version, chain key and date; missing or null liquidity counts as 0."""
+    return protocol_tvl_points(responses).select(
+        "protocol_slug", "protocol_version", "chain", "date", F.coalesce("tvl_usd", F.lit(0.0)).alias("total_tvl_usd")
     )

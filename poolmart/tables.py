@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolmart import schemas
+from poolmart.sinks import paths
 
 LANDED = {
     "pool_points": schemas.POOL_POINTS,
@@ -30,6 +31,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
 
 
+def read_stored(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """A stored table under its declared columns; one that does not exist yet, as on a first run, is empty."""
+    declared = schemas.struct_type(ddl)
+    if not paths.exists(spark, path):
+        return spark.createDataFrame([], declared)
+    return spark.read.schema(declared).parquet(path).select(*declared.fieldNames())
+
+
 def pool_points(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "pool_points")
 
