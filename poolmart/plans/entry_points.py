@@ -297,23 +297,10 @@ def validate_records(spark: SparkSession, root: str, target: str | None = None)
     return back.select("source", "key", "reasons", "valid")
 
 
-def dataset_info(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Size on disk, rows, columns and schema of each landed table, as Parquet and as JSON, with the size ratio."""
-    _prep(spark)
-    target = target or new_work_dir(spark, "dataset_info")
-    datasets = {}
-    for name in tables.LANDED:
-        json_path = f"{target}/{name}.json"
-        files.write_json_lines(tables.read_table(spark, root, name), json_path)
-        datasets[f"{name}.parquet"] = ("parquet", tables.table_path(root, name))
-        datasets[f"{name}.json"] = ("json", json_path)
-    info = files.dataset_info(spark, datasets)
-    base = F.regexp_replace("dataset", r"\.(json|parquet)$", "")
-    pq = info.where(F.col("format") == "parquet").select(base.alias("_t"), F.col("bytes").alias("_pq"))
-    return info.join(pq, base == F.col("_t"), "left").select(
-        "dataset", "format", "files", "bytes", "rows", "columns", "schema",
-        F.when(F.col("format") == "json", F.col("bytes") / F.col("_pq")).alias("json_to_parquet_ratio"),
-    )
+def dataset_info(spark: SparkSession, root: str) -> DataFrame:
+    """Size on disk, rows, columns and schema of each landed table, and how much larger it would be as JSON."""
+    _prep(spark)
+    return files.dataset_info(spark, {name: tables.table_path(root, name) for name in tables.LANDED})
 
 
 # ---------------------------------------------------------------- jobs

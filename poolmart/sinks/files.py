@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,10 +81,6 @@ def write_checked(df: DataFrame, path: str, declared: T.StructType) -> DataFrame
     return written
 
 
-def parquet_to_json(spark: SparkSession, parquet_path: str, json_path: str) -> None:
-    write_json_lines(spark.read.parquet(parquet_path), json_path)
-
-
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
     """True when two DataFrames hold the same rows as multisets (two anti-differences, one action each)."""
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
@@ -108,31 +106,27 @@ def load_csv_tables(spark: SparkSession, folder: str, register: bool = True) ->
     return tables
 
 
-def dataset_info(spark: SparkSession, datasets: dict[str, tuple[str, str]]) -> DataFrame:
-    """Per dataset (name -> (format, path)): files, bytes on disk, rows, columns and schema.
+def dataset_info(spark: SparkSession, datasets: dict[str, str]) -> DataFrame:
+    """Per Parquet dataset (name -> path): files, bytes on disk, rows, columns, schema, and its size as JSON Lines.
 
-    Sizes come from each file's metadata; rows from a count. Both are
-    aggregated on executors.
+    Sizes on disk come from the file system. Rows and the JSON size take one scan; no JSON is written.
     """
     frames = []
-    for name, (fmt, path) in datasets.items():
-        reader = spark.read.options(**JSON_OPTIONS) if fmt == "json" else spark.read
-        df = reader.format(fmt).load(path)
-        files = df.select("_metadata.file_path", "_metadata.file_size").distinct()
-        size = files.agg(F.count(F.lit(1)).alias("files"), F.sum("file_size").alias("bytes"))
-        rows = df.count()
+    for name, path in datasets.items():
+        df = spark.read.parquet(path)
+        size = paths.bytes_under(spark, path)
+        line = F.octet_length(F.to_json(F.struct(*df.columns), JSON_OPTIONS)) + 1
+        scanned = df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(line), F.lit(0)).alias("json_bytes"))
         frames.append(
-            size.select(
+            scanned.select(
                 F.lit(name).alias("dataset"),
-                F.lit(fmt).alias("format"),
-                "files",
-                F.col("bytes").cast("bigint").alias("bytes"),
-                F.lit(rows).cast("bigint").alias("rows"),
-                F.lit(len(df.columns)).cast("int").alias("columns"),
+                F.lit(len(df.inputFiles())).cast("bigint").alias("files"),
+                F.lit(size).cast("bigint").alias("bytes"),
+                "rows",
+                F.lit(len(df.columns)).alias("columns"),
                 F.lit(df.schema.simpleString()).alias("schema"),
+                "json_bytes",
+                (F.col("json_bytes") / F.lit(size)).alias("json_to_parquet_ratio"),
             )
         )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return reduce(DataFrame.unionAll, frames)

@@ -22,6 +22,12 @@ def is_empty_file(spark: SparkSession, uri: str) -> bool:
     return fs.getFileStatus(p).getLen() == 0
 
 
+def bytes_under(spark: SparkSession, path: str) -> int:
+    """Size of a file, or of all files in a folder and its subfolders."""
+    p, fs = _fs(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path``; empty when it does not exist."""
     p, fs = _fs(spark, path)

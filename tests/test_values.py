@@ -2,14 +2,17 @@
 
 import datetime as dt
 import os
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from poolmart import schemas
 from poolmart.operators import reports, versions
 from poolmart.operators.sql import run_sql
 from poolmart.plans import entry_points as ep
 from poolmart.plans.jobs import protocol_tvl_tables
+from poolmart.sinks.files import same_rows, write_json_lines
 
 
 @pytest.fixture(scope="module")
@@ -90,6 +93,34 @@ def test_lookups_fail_for_unknown_keys_and_previews_repeat(spark, odd):
     assert len(first) == 5 and keys == sorted(keys) and first == ep.preview(spark, odd, 5).select("pool_id", "timestamp").collect()
 
 
+def test_dataset_sizes_equal_those_of_the_files(spark, odd, tmp_dir):
+    for row in ep.dataset_info(spark, odd).collect():
+        path = os.path.join(odd, f"{row['dataset']}.parquet")
+        table = spark.read.parquet(path)
+        write_json_lines(table, f"{tmp_dir}/{row['dataset']}")
+        written = sum(f.stat().st_size for f in Path(tmp_dir, row["dataset"]).glob("*.json"))
+        assert (row["files"], row["bytes"], row["rows"], row["columns"]) == (1, os.path.getsize(path), table.count(), len(table.columns))
+        assert row["json_bytes"] == written and row["json_to_parquet_ratio"] == written / row["bytes"]
+
+
+def test_recent_asof_facts_are_those_of_the_last_days(spark, odd, tmp_dir):
+    recent = ep.asof_facts_recent(spark, odd, as_of="2024-12-10", days=3, target=f"{tmp_dir}/recent")
+    days = [dt.date(2024, 12, d) for d in (8, 9, 10)]
+    every = ep.asof_facts(spark, odd).where(F.col("timestamp").isin(days)).select(*recent.columns)
+    assert recent.count() > 0 and same_rows(recent, every)
+
+
+def test_integrity_counts_pools_without_a_dimension_row(spark, odd):
+    points, snapshots = (spark.read.parquet(os.path.join(odd, f"{t}.parquet")) for t in ("pool_points", "pool_snapshots"))
+    known = {r[0] for r in points.select("pool_id").distinct().collect()} - {None}
+    newest = snapshots.agg(F.max("snapshot_date")).first()[0]
+    # pools without a protocol are not in the dimension
+    listed = {r["pool"] for r in snapshots.where(F.col("snapshot_date") == newest).collect() if r["protocol_slug"]} - {None}
+    found = ep.referential_integrity(spark, odd).first()
+    assert (found["history_pools"], found["orphan_pools"]) == (len(known), len(known - listed))
+    assert found["valid"] == (known <= listed and found["failed_checks"] == 0)
+
+
 def test_sql_sees_tables_and_arguments(spark):
     numbers = spark.range(5)
     assert run_sql(spark, "SELECT sum(id) AS s FROM numbers WHERE id > :least", {"least": 2}, numbers=numbers).first()["s"] == 7
