@@ -4,7 +4,8 @@ Templates are short notices. Every pair of neighbouring words in a document is h
 joined to the places of the templates that have that pair. Pairs of one notice lie on one
 diagonal, the document's place less the template's, and each gives it a vote. Diagonals next
 to each other are merged, since a word more or less moves the rest of a notice by one. A span
-counts if enough of its template was found in it; a base phrase only if all of it was.
+is then held against its template word pair by word pair: it counts if enough of them stand in
+it, among them all that tell the licence from others; a base phrase only if all of it was found.
 
 Everything is a DataFrame expression. Only pairs that some template has reach the shuffle,
 with one marker row for each document, which carries its number of words.
@@ -23,11 +24,14 @@ NOTICES = {
     "licensed under the apache license version 2 0": "apache-2.0",
     "redistribute it and or modify it under the terms of the gnu general public license": "gpl-terms",
     "licensed under the gnu general public license version 3": "gpl-3.0",
+    "licensed under the gnu general public license v3": "gpl-3.0",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "subject to the terms of the mozilla public license": "mpl",
     "licensed under cc by nc": "cc-by-nc",
     "licensed under cc by sa": "cc-by-sa",
 }
+#: Word pairs that tell a licence from others of like wording. A notice's span must hold all of these that the notice has.
+DECISIVE = {"by nc", "by sa", "version 2", "version 3", "license v3", "gnu general", "the mozilla", "of this"}
 #: Share of a notice's word pairs that its span must hold.
 LEAST_SHARE = 0.75
 #: Diagonals merged into one span lie at most so far apart.
@@ -36,12 +40,13 @@ _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def _template_pairs(phrases: dict[str, str], notices: dict[str, str]) -> list[tuple]:
-    """Template number, label, whether it is a base phrase, number of pairs, place and pair; first the marker."""
-    rows = [(-1, None, False, 1, 0, "")]
+    """Template number, label, whether it is a base phrase, numbers of pairs and of decisive ones, place and pair; first the marker."""
+    rows = [(-1, None, False, 1, 0, 0, "")]
     for number, (text, label) in enumerate([*phrases.items(), *notices.items()]):
         words = text.split()
-        rows += [(number, label, number < len(phrases), len(words) - 1, place + 1, " ".join(pair))
-                 for place, pair in enumerate(zip(words, words[1:]))]
+        pairs = [" ".join(pair) for pair in zip(words, words[1:])]
+        decisive = sum(pair in DECISIVE for pair in pairs)
+        rows += [(number, label, number < len(phrases), len(pairs), decisive, place, pair) for place, pair in enumerate(pairs, 1)]
     return rows
 
 
@@ -52,10 +57,11 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = BASE_PHRASES, notic
     ``doc_id``; ``n_words``; ``n_base``, the places where a base phrase stands word for word, with
     ``first_word`` and ``last_word``, their smallest and largest start; ``base_labels`` and ``labels``
     (with those of notices), sorted and joined by commas; and ``score``, the largest share of a
-    template that was found, or 0. Null and empty texts have no words; repeated rows are scanned
-    each. Only ``doc_id`` and ``text`` are read.
+    template that was found, or 0. A notice does not count for another licence that differs in a
+    ``DECISIVE`` pair: CC BY-NC-SA is ``cc-by-nc``, and plain CC BY has no label. Null and empty
+    texts have no words; repeated rows are scanned each. Only ``doc_id`` and ``text`` are read.
     """
-    names = ["template", "label", "base", "pairs", "place", "pair"]
+    names = ["template", "label", "base", "pairs", "decisive", "place", "pair"]
     rows = F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, row)]) for row in _template_pairs(phrases, notices)])
     templates = (docs.sparkSession.range(1).select(F.inline(rows)).withColumn("hash", F.xxhash64("pair")).withColumnRenamed("pair", "wanted"))
 
@@ -66,17 +72,20 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = BASE_PHRASES, notic
     # a few hundred rows of templates
     hits = every.withColumn("hash", F.xxhash64("pair")).join(F.broadcast(templates), "hash").where("pair = wanted")
 
-    of_row, of_template = ["row", "doc_id", "n_words"], ["template", "label", "base", "pairs"]
-    votes = (hits.select(*of_row, *of_template, "place", (F.col("at") - F.col("place")).alias("diagonal")).repartition("row")
-             .groupBy(*of_row, *of_template, "diagonal").agg(F.count("*").alias("votes"), F.min("place").alias("first_place")))
+    of_row, of_template = ["row", "doc_id", "n_words"], ["template", "label", "base", "pairs", "decisive"]
+    votes = (hits.select(*of_row, *of_template, "place", "pair", (F.col("at") - F.col("place")).alias("diagonal")).repartition("row")
+             .groupBy(*of_row, *of_template, "diagonal")
+             .agg(F.count("*").alias("votes"), F.collect_set(F.struct("place", F.col("pair").isin(*DECISIVE).alias("decides"))).alias("places")))
     order = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > MOST_SHIFT, F.lit(True))
     exact = F.when(F.col("base") & (F.col("votes") == F.col("pairs")), F.col("diagonal"))
     spans = (votes.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(order))
              .groupBy(*of_row, *of_template, "span")
-             .agg(F.sum("votes").alias("votes"), F.count(exact).alias("places"), F.min(exact).alias("first"), F.max(exact).alias("last")))
-    share = F.least(F.col("votes") / F.col("pairs"), F.lit(1.0))
-    found = F.when(F.col("base"), F.col("places") > 0).otherwise((F.col("template") >= 0) & (share >= LEAST_SHARE))
+             .agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("held"),
+                  F.count(exact).alias("places"), F.min(exact).alias("first"), F.max(exact).alias("last")))
+    share = F.size("held") / F.col("pairs")
+    told_apart = F.size(F.filter("held", lambda pair: pair["decides"])) == F.col("decisive")
+    found = F.when(F.col("base"), F.col("places") > 0).otherwise((F.col("template") >= 0) & (share >= LEAST_SHARE) & told_apart)
 
     def labels(condition):
         return F.array_join(F.array_sort(F.collect_set(F.when(condition, F.col("label")))), ",")

@@ -31,6 +31,23 @@ def test_base_phrases_equal_a_plain_search(texts):
     assert scan_licenses(texts(NOTES).limit(0)).count() == 0
 
 
+# made-up notices of licences that share most of their words
+ALIKE = {
+    "Licensed under CC BY-NC 4.0.": "cc-by-nc", "Licensed under CC BY-SA 4.0.": "cc-by-sa", "Licensed under CC BY 4.0.": "",
+    "Licensed under CC BY-SA 4.0. Pictures are licensed under CC BY-NC 4.0.": "cc-by-nc,cc-by-sa",
+    "licensed under the GNU General Public License, version 3.": "gpl,gpl-3.0", "licensed under the GNU General Public License v3.0": "gpl,gpl-3.0",
+    "licensed under the GNU General Public License, version 2.": "gpl", "licensed under the GNU Lesser General Public License, version 3.": "gpl",
+    "redistribute it and/or modify it under the terms of the GNU General Public License": "gpl,gpl-terms",
+    "redistribute it and/or modify it under the terms of the GNU Affero General Public License": "gpl",
+    "subject to the terms of the Mozilla Public License": "mpl", "subject to the terms of the Eclipse Public License": "",
+}
+
+
+def test_notices_of_like_wording_are_told_apart(texts):
+    found = {r.doc_id: r.labels for r in scan_licenses(texts(list(ALIKE))).collect()}
+    assert {text: found[k] for k, text in enumerate(ALIKE)} == ALIKE
+
+
 def test_escape_is_reversible():
     for text in ("<|im_end|>", "<\\|x", "<\\\\|", "<", "|", "<<||", "a\\", "<|<|"):
         assert unescape(escape(text)) == text and "<|" not in escape(text)
