@@ -1,13 +1,12 @@
 """Find passages of benchmark items in documents, word-level near copies included.
 
-Every document is read through windows as long as an item. A window's SimHash is looked up
-in blocks of 16 bits: two fingerprints within the radius differ in few bits of at least one
-block, and the index lists each item under every value that close to its own, so a lookup
-per block finds all of them. Found items are then compared exactly, by the share of word
-shingles that window and item have in common, each weighted by its number of occurrences.
-
-Windows that hold too few shingles of any item to reach the wanted similarity are skipped
-beforehand, which drops none that could match.
+Every document is read through windows as long as an item. Window and item are compared
+exactly, by the share of word shingles that they have in common, each weighted by its number
+of occurrences. An index from shingles to items tells which items a document could hold.
+
+Items and windows with too few common shingles to reach the wanted similarity are skipped
+beforehand, which drops none that could match. So every passage of that similarity is found.
+The distance between the SimHash fingerprints of window and item is reported, but decides nothing.
 """
 
 from __future__ import annotations
@@ -15,8 +14,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import combinations
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -24,25 +21,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolmart.llm.tables import map_texts
-from poolmart.llm.words import PUNCTUATION, find_words, shingles, text_slices
+from poolmart.llm.words import PUNCTUATION, find_words, shingles, spans, text_slices
 
 #: Items searched for in one pass over the documents, by number and bytes of text.
 PASS_ITEMS, PASS_BYTES = 1000, 8 << 20
-#: Largest number of differing bits between the fingerprints of a window and an item.
-RADIUS = 15
-_BLOCKS, _BLOCK_BITS = 4, 16
 _FILTER_BITS = 22
 _BITS = np.arange(64, dtype=np.uint64)
-#: Windows whose fingerprints are computed at once.
-_WINDOWS = 4096
 MATCHES = "doc_id long, item_id long, similarity double, distance int, first_word long, n_words long"
 
 
-def fingerprints(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """SimHash of the ``size`` shingles from each start."""
-    votes = np.zeros((len(hashes) + 1, 64), np.int32)
-    np.cumsum(((hashes[:, None] >> _BITS) & np.uint64(1)).astype(np.int32) * 2 - 1, axis=0, out=votes[1:])
-    return ((votes[starts + size] > votes[starts]).astype(np.uint64) << _BITS).sum(axis=1, dtype=np.uint64)
+def fingerprint(hashes: np.ndarray) -> np.uint64:
+    """SimHash of some shingles."""
+    ones = ((hashes[:, None] >> _BITS) & np.uint64(1)).sum(axis=0)
+    return ((2 * ones > len(hashes)).astype(np.uint64) << _BITS).sum(dtype=np.uint64)
 
 
 def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -52,7 +43,7 @@ def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 
 class ItemIndex:
-    """Shingles and fingerprint blocks of some benchmark items."""
+    """Shingles and fingerprints of some benchmark items."""
 
     def __init__(self, items: list[tuple[int, str]], shingle_words: int):
         column = pa.array([text for _, text in items], pa.large_string())
@@ -63,30 +54,20 @@ class ItemIndex:
                 self.ids.append(items[part.first_row + k][0])
                 self.sets.append(hashes[first[k] : first[k + 1]])
         self.sizes = np.array([len(s) for s in self.sets], np.int64)
-        self.marks = np.array([fingerprints(s, np.zeros(1, int), len(s))[0] for s in self.sets], np.uint64)
+        self.marks = np.array([fingerprint(s) for s in self.sets], np.uint64)
         self.known = np.unique(np.concatenate(self.sets)) if self.sets else np.zeros(0, np.uint64)
 
     def open(self) -> ItemIndex:
         """Build the lookup tables, once per task."""
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.known >> np.uint64(64 - _FILTER_BITS)] = True
-        flips = [sum(1 << b for b in bits) for n in range(RADIUS // _BLOCKS + 1) for bits in combinations(range(_BLOCK_BITS), n)]
-        values = np.stack([(self.marks >> np.uint64(_BLOCK_BITS * k)).astype(np.int64) & 0xFFFF for k in range(_BLOCKS)])
-        keys = ((values[:, :, None] ^ np.array(flips)) + (np.arange(_BLOCKS) << _BLOCK_BITS)[:, None, None]).ravel()
-        holder = np.broadcast_to(np.arange(len(self.ids))[None, :, None], (_BLOCKS, len(self.ids), len(flips))).ravel()
+        own = [np.searchsorted(self.known, np.unique(s)) for s in self.sets]
+        keys = np.concatenate([np.zeros(0, np.int64), *own])
+        holder = np.repeat(np.arange(len(own)), np.array([len(o) for o in own], np.int64))
         order = np.argsort(keys, kind="stable")
-        self.holders = holder[order]
-        self.lists = np.searchsorted(keys[order], np.arange((_BLOCKS << _BLOCK_BITS) + 1))
+        self.holders, self.lists = holder[order], np.searchsorted(keys[order], np.arange(len(self.known) + 1))
         return self
 
-    def near(self, mark: int, size: int) -> list[tuple[int, int]]:
-        """Items of a size whose fingerprints lie within the radius, with their distances."""
-        cells = [(k << _BLOCK_BITS) + (mark >> (_BLOCK_BITS * k) & 0xFFFF) for k in range(_BLOCKS)]
-        found = np.unique(np.concatenate([self.holders[self.lists[c] : self.lists[c + 1]] for c in cells]))
-        found = found[self.sizes[found] == size]
-        distances = np.bitwise_count(self.marks[found] ^ np.uint64(mark))
-        return [(int(k), int(d)) for k, d in zip(found, distances) if d <= RADIUS]
-
     def hits(self, hashes: np.ndarray) -> np.ndarray:
         """Places of shingles that some item has."""
         places = np.flatnonzero(self.filter[hashes >> np.uint64(64 - _FILTER_BITS)])
@@ -96,24 +77,26 @@ class ItemIndex:
     def matches(self, hashes: np.ndarray, hits: np.ndarray, similarity: float) -> dict[int, tuple]:
         """Best window of one document for each item in it: similarity, distance, place, shingles."""
         best: dict[int, tuple] = {}
-        for size in np.unique(self.sizes).tolist():
-            width = min(size, len(hashes))
-            need = ceil(similarity / (1 + similarity) * (width + size) - 1e-9)
-            if len(hits) < need or width < need:
-                continue
+        widths = np.minimum(self.sizes, len(hashes))
+        needs = np.ceil(similarity / (1 + similarity) * (widths + self.sizes) - 1e-9).astype(np.int64)
+        kinds, counts = np.unique(hashes[hits], return_counts=True)
+        first = np.searchsorted(self.known, kinds)
+        lengths = self.lists[first + 1] - self.lists[first]
+        held = np.bincount(self.holders[spans(self.lists[first], lengths)], np.repeat(counts, lengths), len(self.ids))
+        for item in np.flatnonzero((held >= needs) & (widths >= needs)).tolist():
+            width, need = int(widths[item]), needs[item]
+            own = hits[np.isin(hashes[hits], self.sets[item])]
             # a window with enough hits starts shortly before or at one of them
-            near = np.unique((hits[:, None] - np.arange(width)).ravel() if len(hits) * width < 1 << 20 else np.arange(len(hashes)))
+            near = np.unique((own[:, None] - np.arange(width)).ravel() if len(own) * width < 1 << 20 else np.arange(len(hashes)))
             near = near[(near >= 0) & (near <= len(hashes) - width)]
-            near = near[np.searchsorted(hits, near + width) - np.searchsorted(hits, near) >= need]
-            while len(near):
-                group = near[: np.searchsorted(near, near[0] + _WINDOWS)]
-                near = near[len(group) :]
-                stretch = hashes[group[0] : group[-1] + width]
-                for start, mark in zip(group.tolist(), fingerprints(stretch, group - group[0], width).tolist()):
-                    for item, distance in self.near(mark, size):
-                        found = weighted_similarity(hashes[start : start + width], self.sets[item])
-                        if found >= similarity and found > best.get(item, (0,))[0]:
-                            best[item] = (found, distance, start, width)
+            near = near[np.searchsorted(own, near + width) - np.searchsorted(own, near) >= need]
+            for start in near.tolist():
+                found = weighted_similarity(hashes[start : start + width], self.sets[item])
+                if found >= similarity and found > best.get(item, (0,))[0]:
+                    mark = fingerprint(hashes[start : start + width])
+                    best[item] = (found, int(np.bitwise_count(mark ^ self.marks[item])), start, width)
+                    if found == 1:
+                        break
         return best
 
 

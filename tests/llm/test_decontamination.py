@@ -21,3 +21,15 @@ def test_finds_exact_and_near_passages_only(spark, texts):
     assert 0.8 <= found[3, 13].similarity < 1
     assert find_leaks(texts(docs), table.limit(0)).count() == 0
     assert find_leaks(texts(docs).limit(0), table).count() == 0
+
+
+def test_finds_every_passage_of_the_wanted_similarity(spark, texts):
+    """One changed word in 51 leaves a similarity of 42 / 52, however far the fingerprints are apart."""
+    pick = random.Random(6)
+    items = [[f"w{pick.randrange(30000)}" for _ in range(51)] for _ in range(600)]
+    docs = [" ".join(["before", *item[:25], "changed", *item[26:], "after"]) for item in items]
+    table = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = find_leaks(texts(docs), table).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(k, k) for k in range(600)]
+    assert all(r.first_word == 1 and r.similarity == 42 / 52 for r in found)
+    assert max(r.distance for r in found) > 15
