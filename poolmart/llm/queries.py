@@ -11,9 +11,10 @@ from poolmart.llm.ball_tree import nearest_vectors
 from poolmart.llm.decontamination import find_leaks
 from poolmart.llm.importance import resample
 from poolmart.llm.license_scan import scan_licenses
-from poolmart.llm.packing import pack_documents
+from poolmart.llm.packing import digest_sequences, join_sequences, pack_documents
 from poolmart.llm.set_links import linked_documents
 from poolmart.llm.shards import shard_documents
+from poolmart.llm.tables import stored
 from poolmart.llm.toxicity import score_documents, train
 
 #: A document counts as toxic from this score on.
@@ -71,8 +72,9 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into training sequences of 2048 tokens."""
-    return pack_documents(read(spark, root, "documents"), vocabulary_path(), capacity=2048, end_id=0)
+    """All documents packed into training sequences of 2048 tokens, which are written, and what stands where in them."""
+    packed = pack_documents(read(spark, root, "documents"), vocabulary_path(), capacity=2048, end_id=0, with_ids=True, width=2)
+    return digest_sequences(stored(join_sequences(packed), "sequences", "zstd"), width=2)
 
 
 def most_similar_vectors(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,9 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
-from poolmart.llm.packing import CapacityTree, pack_documents, plan_best_fit
+import pytest
+
+from poolmart.llm.packing import CapacityTree, digest_sequences, join_sequences, pack_documents, plan_best_fit
 from poolmart.llm.shards import shard_documents
 
 
@@ -86,3 +88,16 @@ def test_packed_ids_give_back_the_documents(texts, vocabulary):
             end += length
         assert end <= 64
     assert pack_documents(texts(rows).limit(0), vocabulary).count() == 0
+
+
+@pytest.mark.parametrize("width", [2, 4])
+def test_sequences_hold_the_ids_of_their_pieces(texts, vocabulary, width):
+    rows = texts(["word " * n for n in (1, 5, 40, 64, 200)] + [None, "a b", "a b"])
+    packed = pack_documents(rows, vocabulary, capacity=64, with_ids=True, width=width)
+    own, sequences = packed.collect(), join_sequences(packed)
+    ids = {r.sequence_id: r.ids for r in sequences.collect()}
+    assert set(ids) == {r.sequence_id for r in own} and sum(map(len, ids.values())) == width * sum(r.length for r in own)
+    assert all(ids[r.sequence_id][width * r.offset : width * (r.offset + r.length)] == r.ids for r in own)
+    digests = digest_sequences(sequences, width)
+    assert digests.columns == packed.drop("ids").columns
+    assert sorted(map(tuple, digests.collect())) == sorted(tuple(r)[:-1] for r in own)
