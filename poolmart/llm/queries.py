@@ -12,6 +12,7 @@ from poolmart.llm.decontamination import find_leaks
 from poolmart.llm.importance import resample
 from poolmart.llm.license_scan import scan_licenses
 from poolmart.llm.packing import digest_sequences, join_sequences, pack_documents
+from poolmart.llm.repeated_passages import remove_repeats
 from poolmart.llm.set_links import linked_documents
 from poolmart.llm.shards import shard_documents
 from poolmart.llm.tables import stored
@@ -83,3 +84,9 @@ def most_similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     vectors = read(spark, root, "embeddings").where(finite).select(
         "vec_id", F.expr("transform(embedding, x -> floor(1024 * double(x)))").alias("vector"))
     return nearest_vectors(vectors, "vec_id % 100 = 0", k=10)
+
+
+def without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 35 words or more that stand elsewhere too."""
+    return remove_repeats(read(spark, root, "documents"), least_words=35).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -105,8 +105,8 @@ class Words(NamedTuple):
     runs: Runs
 
 
-def find_words(part: TextSlice, separators: np.ndarray) -> Words:
-    """The words of each text: longest runs of bytes that are no separators, with A-Z as a-z."""
+def find_words(part: TextSlice, separators: np.ndarray, fold_case: bool = True) -> Words:
+    """The words of each text: longest runs of bytes that are no separators; ``fold_case`` reads A-Z as a-z."""
     data, offsets = part.data, part.offsets
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = ~separators[data]
@@ -116,7 +116,7 @@ def find_words(part: TextSlice, separators: np.ndarray) -> Words:
     after[offsets[1:][filled] - 1] = False
     starts = np.flatnonzero(inside[1:-1] & ~before)
     ends = np.flatnonzero(inside[1:-1] & ~after) + 1
-    runs = hash_runs(data)
+    runs = hash_runs(data, fold_case)
     return Words(np.searchsorted(starts, offsets), starts, ends, runs.hashes(starts, ends), runs)
 
 
@@ -142,6 +142,14 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(out[keep]), np.concatenate([[0], np.cumsum(totals)])
 
 
+def word_runs(words: Words) -> Runs:
+    """Prepare the hashes of runs of words, of any length, from their places."""
+    power, inverse = _power_tables(len(words.hashes) + 1)
+    sums = np.zeros(len(words.hashes) + 1, np.uint64)
+    np.cumsum(words.hashes * power[: len(words.hashes)], out=sums[1:])
+    return Runs(sums, inverse)
+
+
 def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers ``start, start + 1, ...`` of every span, one span after another."""
     total = np.cumsum(lengths)
