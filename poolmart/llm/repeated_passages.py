@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolmart.llm.tables import BROADCAST_BYTES, map_texts, stored
-from poolmart.llm.words import SPACES, TextSlice, Words, find_words, text_slices, word_runs
+from poolmart.llm.words import SPACES, Runs, TextSlice, Words, find_words, text_slices, word_runs
 
 #: Shorter runs are too often repeated by chance to be worth a level of their own.
 SHORTEST_HALVED = 32
@@ -56,8 +56,8 @@ def _whole(words: Words, length: int) -> np.ndarray:
     return np.flatnonzero(np.arange(len(words.hashes)) + length <= np.repeat(words.first[1:], counts))
 
 
-def _kept(starts: pa.ListArray, part: TextSlice, words: Words) -> np.ndarray:
-    """Marks the words of a slice at which a repeated run begins."""
+def _marks(starts: pa.ListArray, part: TextSlice, words: Words) -> np.ndarray:
+    """Marks the words of a slice at which the given runs begin."""
     rows = starts.slice(part.first_row, len(part.offsets) - 1)
     counts = pc.list_value_length(rows).fill_null(0).to_numpy(zero_copy_only=False)
     marks = np.zeros(len(words.hashes) + 1, bool)
@@ -65,21 +65,24 @@ def _kept(starts: pa.ListArray, part: TextSlice, words: Words) -> np.ndarray:
     return marks
 
 
+def _search(words: Words, runs: Runs, kept: np.ndarray, lengths: list[int], level: int) -> np.ndarray:
+    """Starts of the runs of this level that may be repeated, given those repeated at the level before."""
+    if level >= 2:
+        windows = _whole(words, lengths[level])
+        return windows[kept[windows] & kept[windows + lengths[level] - lengths[level - 1]]]
+    windows, short = _whole(words, lengths[1]), np.arange(max(len(words.hashes) - lengths[0] + 1, 0))
+    hashes = runs.hashes(short, short + lengths[0])
+    stands_for = leftmost_smallest(hashes, lengths[1] - lengths[0] + 1)[windows]
+    return windows[kept[stands_for]] if level else np.unique(stands_for)
+
+
 def _candidates(batches: Iterator[pa.RecordBatch], lengths: list[int], level: int) -> Iterator[pa.RecordBatch]:
     """Places and hashes of the runs of this level that may be repeated."""
     for batch in batches:
         for part in text_slices(batch.column(2)):
             words = find_words(part, SPACES, fold_case=False)
             runs = word_runs(words)
-            if level < 2:
-                windows = _whole(words, lengths[1])
-                short = np.arange(max(len(words.hashes) - lengths[0] + 1, 0))
-                hashes = runs.hashes(short, short + lengths[0])
-                stands_for = leftmost_smallest(hashes, lengths[1] - lengths[0] + 1)[windows]
-                at = windows[_kept(batch.column(3), part, words)[stands_for]] if level else np.unique(stands_for)
-            else:
-                kept, windows = _kept(batch.column(3), part, words), _whole(words, lengths[level])
-                at = windows[kept[windows] & kept[windows + lengths[level] - lengths[level - 1]]]
+            at = _search(words, runs, _marks(batch.column(3), part, words), lengths, level)
             row = np.searchsorted(words.first, at, "right") - 1
             owner = pa.array(row + part.first_row)
             yield pa.RecordBatch.from_arrays(
@@ -88,22 +91,37 @@ def _candidates(batches: Iterator[pa.RecordBatch], lengths: list[int], level: in
 
 
 def _repeated(places: DataFrame) -> DataFrame:
-    """Per document the starts of the runs whose hash occurs more than once."""
+    """Places of the runs whose hash occurs more than once."""
     again = places.groupBy("hash").count().where("count > 1").select("hash")
-    return places.join(again, "hash", "left_semi").groupBy("id", "digest").agg(F.collect_list("start").alias("starts"))
+    return places.join(again, "hash", "left_semi")
+
+
+def _single(places: DataFrame) -> DataFrame:
+    """Places of the runs whose hash occurs once; the sums carry them along, so no join is needed."""
+    once = places.groupBy("hash").agg(F.count("*").alias("n"), *[F.any_value(c).alias(c) for c in ("id", "digest", "start")])
+    return once.where("n = 1")
 
 
-def _with_starts(texts: DataFrame, starts: DataFrame, size: int) -> DataFrame:
-    return texts.join(F.broadcast(starts) if size <= BROADCAST_BYTES else starts, ["id", "digest"], "left")
+def _by_text(places: DataFrame, column: str) -> tuple[DataFrame, int]:
+    """The starts of each text in one row, and the bytes that they take."""
+    table = stored(places.groupBy("id", "digest").agg(F.collect_list("start").alias(column)), column)
+    rows, starts = table.agg(F.count("*"), F.sum(F.size(column))).first()
+    return table, 64 * rows + 4 * (starts or 0)
 
 
-def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _with(texts: DataFrame, table: DataFrame, size: int, how: str = "left") -> DataFrame:
+    return texts.join(F.broadcast(table) if size <= BROADCAST_BYTES else table, ["id", "digest"], how)
+
+
+def _cut(batches: Iterator[pa.RecordBatch], lengths: list[int]) -> Iterator[pa.RecordBatch]:
     """The words that no repeated run covers, joined by single spaces."""
     for batch in batches:
         for part in text_slices(batch.column(1)):
             words = find_words(part, SPACES, fold_case=False)
-            begins = _kept(batch.column(2), part, words)[:-1]
-            covered = np.cumsum(begins)
+            at = _search(words, word_runs(words), _marks(batch.column(2), part, words), lengths, len(lengths) - 1)
+            begins = np.zeros(len(words.hashes), np.int64)
+            begins[at[~_marks(batch.column(3), part, words)[at]]] = 1
+            covered, length = np.cumsum(begins), lengths[-1]
             covered[length:] -= covered[:-length].copy()
             keep = covered == 0
             removed = np.concatenate([[0], np.cumsum(~keep)])[words.first]
@@ -141,17 +159,19 @@ def remove_repeats(docs: DataFrame, least_words: int = 35, id_column: str = "doc
     lengths = levels(least_words)
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text")).withColumns({
         # two rows that share both keys have one text, and so the same repeated runs
-        "id": F.coalesce(F.xxhash64("doc_id"), F.lit(0).cast("long")), "digest": F.xxhash64(F.lit(1), "text")})
-    starts, size = None, 0
-    for level in range(len(lengths)):
-        here = texts.withColumn("starts", F.lit(None).cast("array<int>")) if starts is None else _with_starts(texts, starts, size)
-        if level:
-            here = here.where("starts is not null")
-        places = map_texts(here.select("id", "digest", "text", "starts"), partial(_candidates, lengths=lengths, level=level), PLACES)
-        starts = stored(_repeated(stored(places, f"runs-of-{lengths[level]}")), "repeated-runs")
-        found, total = starts.agg(F.count("*"), F.sum(F.size("starts"))).first()
-        size = 64 * found + 4 * (total or 0)
-        if not found:
+        "id": F.coalesce(F.col("doc_id").try_cast("long"), F.lit(0)), "digest": F.xxhash64("text")})
+
+    def search(some: DataFrame, level: int) -> DataFrame:
+        places = map_texts(some.select("id", "digest", "text", "repeated"), partial(_candidates, lengths=lengths, level=level), PLACES)
+        return places if level == last else stored(places, f"runs-of-{lengths[level]}")
+
+    last, found = len(lengths) - 1, texts.withColumn("repeated", F.lit(None).cast("array<int>"))
+    for level in range(last):
+        repeated, size = _by_text(_repeated(search(found, level)), "repeated")
+        if not size:
             break
-    return map_texts(_with_starts(texts, starts, size).select("doc_id", "text", "starts"), partial(_cut, length=least_words),
+        found = _with(texts, repeated, size, "inner")
+    single, single_size = _by_text(_single(search(_with(texts, repeated, size, "inner"), last)), "single")
+    marked = _with(_with(texts, repeated, size), single, single_size)
+    return map_texts(marked.select("doc_id", "text", "repeated", "single"), partial(_cut, lengths=lengths),
                      f"doc_id {dict(texts.dtypes)['doc_id']}, n_words long, n_removed long, kept_text string")
