@@ -94,23 +94,19 @@ def without_repeats(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
-def _steps(spark: SparkSession, root: str, steps: int, offset: int = 0) -> DataFrame:
-    """The embeddings in whole steps of ``1 / steps``, without those that hold a null or non-finite value."""
+def _steps(embeddings: DataFrame, steps: int, offset: int = 0) -> DataFrame:
+    """Embeddings in whole steps of ``1 / steps``, without those that hold a null or non-finite value."""
     finite = "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
-    return read(spark, root, "embeddings").where(finite).withColumn(
+    return embeddings.where(finite).withColumn(
         "vector", F.expr(f"transform(embedding, x -> floor({steps} * double(x)) + {offset})"))
 
 
 def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
     """All embeddings on their 32 leading principal components, scaled to unit variance."""
-    return whiten(_steps(spark, root, 64, 1_000_000), components=32).select(
+    return whiten(_steps(read(spark, root, "embeddings"), 64, 1_000_000), components=32).select(
         "vec_id", "component", "n", F.col("deviation").cast("long").alias("deviation"), "whitened", "explained", "identity_error")
 
 
-def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
-    """Embeddings that every hundredth one could take for its own label, to train an encoder on.
-
-    Every seventh label is moved on by one, as labels of a real corpus are not all right.
-    """
-    label = F.expr("if(vec_id % 7 = 0, (label + 1) % 10, label)")
-    return mine_negatives(_steps(spark, root, 256).withColumn("label", label), "vec_id % 100 = 0")
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Embeddings that every hundredth one could take for its own label, to train an encoder on."""
+    return mine_negatives(_steps(embeddings, 256), "vec_id % 100 = 0")

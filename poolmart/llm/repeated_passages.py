@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from poolmart.llm.tables import BROADCAST_BYTES, map_texts, stored
+from poolmart.llm.tables import BROADCAST_BYTES, map_texts, small_side, stored
 from poolmart.llm.words import SPACES, Runs, TextSlice, Words, find_words, text_slices, word_runs
 
 #: Shorter runs are too often repeated by chance to be worth a level of their own.
@@ -92,8 +92,8 @@ def _candidates(batches: Iterator[pa.RecordBatch], lengths: list[int], level: in
 
 def _repeated(places: DataFrame) -> DataFrame:
     """Places of the runs whose hash occurs more than once."""
-    again = places.groupBy("hash").count().where("count > 1").select("hash")
-    return places.join(again, "hash", "left_semi")
+    again = stored(places.groupBy("hash").count().where("count > 1").select("hash"), "repeated-hashes")
+    return places.join(small_side(again, 16), "hash", "left_semi")
 
 
 def _single(places: DataFrame) -> DataFrame:

@@ -76,7 +76,9 @@ def count_tokens(spark: SparkSession, folder: str, end_id: int, width: int = 2,
         "file", "tokens", "ends",
         F.coalesce(F.max(F.element_at(F.when(F.size("ends") > 0, F.col("ends")), -1)).over(earlier) + 1, F.lit(0)).alias("open"),
         F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0)).alias("before"))
-    starts = F.concat(F.array("open"), F.transform("ends", lambda end: end + 1))
-    return stitched.select("file", "tokens", "before", starts.alias("starts"), F.posexplode("ends").alias("k", "end")).select(
-        "file", (F.col("before") + F.col("k")).alias("document"), F.expr("starts[k]").alias("start"),
-        F.expr("end - starts[k]").alias("n_tokens"), F.expr("end < tokens").alias("ended"))
+    # only the pair of a document may stand in its row: a block can hold very many
+    starts = F.slice(F.concat(F.array("open"), F.transform("ends", lambda end: end + 1)), F.lit(1), F.size("ends"))
+    pairs = stitched.select("file", "tokens", "before", F.arrays_zip(starts.alias("start"), F.col("ends").alias("end")).alias("pairs"))
+    return pairs.select("file", "tokens", "before", F.posexplode("pairs").alias("k", "pair")).select(
+        "file", (F.col("before") + F.col("k")).alias("document"), "pair.start",
+        F.expr("pair.end - pair.start").alias("n_tokens"), F.expr("pair.end < tokens").alias("ended"))

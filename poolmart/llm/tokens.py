@@ -26,7 +26,7 @@ _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 class ColumnEncoder:
     """Encodes slices of a text column with the vocabulary in a file of ranks.
 
-    The end-of-text mark has the id after the last rank; a text that spells it gets that id.
+    The end-of-text mark has the id after the last rank.
     """
 
     def __init__(self, path: str):
@@ -41,11 +41,14 @@ class ColumnEncoder:
         self.token_bytes = np.zeros(len(ranks) + 1, np.int64)
         self.token_bytes[list(ranks.values())] = [len(token) for token in ranks]
 
-    def encode(self, part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts one after another, and where each text's begin."""
+    def encode(self, part: TextSlice, marks: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after another, and where each text's begin.
+
+        Without ``marks``, a text that spells the end-of-text mark is encoded like any other.
+        """
         data, offsets = part.data, part.offsets
         raw = data.tobytes()
-        if END_OF_TEXT.encode() in raw:
+        if marks and END_OF_TEXT.encode() in raw:
             texts = [raw[a:b].decode() for a, b in zip(offsets, offsets[1:])]
             ids = [self.encoding.encode(t, allowed_special="all") for t in texts]
             return np.array([x for t in ids for x in t], np.uint32), np.cumsum([0, *map(len, ids)])

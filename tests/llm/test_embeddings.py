@@ -78,7 +78,7 @@ def test_ready_made_jobs_use_whole_steps(spark, tmp_dir):
     vectors = draw.normal(size=(300, 6)) / 3
     rows = [(k, v.tolist(), int(k % 10)) for k, v in enumerate(vectors)] + [(300, [float("nan")] * 6, 1), (400, [float("inf")] * 6, 1), (500, None, 1)]
     spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").write.parquet(f"{tmp_dir}/embeddings.parquet")
-    steps = [(k, np.floor(256 * v).astype(int).tolist(), int((k % 10 + (k % 7 == 0)) % 10)) for k, v in enumerate(vectors)]
+    steps = [(k, np.floor(256 * v).astype(int).tolist(), k % 10) for k, v in enumerate(vectors)]
     want = [r for r in _brute(steps, 5, 10, 30, 90) if r[0] % 100 == 0]
-    assert sorted(map(tuple, queries.hard_negatives(spark, tmp_dir).collect())) == want
+    assert sorted(map(tuple, queries.hard_negatives(queries.read(spark, tmp_dir, "embeddings")).collect())) == want
     _check_whitened(queries.whitened_vectors(spark, tmp_dir).collect(), np.floor(64 * vectors).astype(int) + 10**6, 32)

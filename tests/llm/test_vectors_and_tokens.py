@@ -44,3 +44,10 @@ def test_token_files(spark, tmp_dir):
         wanted += [(number, k, start, n, number != 3) for k, (start, n) in enumerate(zip(starts, lengths))]
     found = sorted((int(r.file[-5]), r.document, r.start, r.n_tokens, r.ended) for r in count_tokens(spark, tmp_dir, end_id=0, block_tokens=50).collect())
     assert found == wanted
+
+
+def test_token_file_of_very_many_short_documents(spark, tmp_dir):
+    np.tile(np.array([7, 0], "<u2"), 400_000).tofile(f"{tmp_dir}/short.bin")
+    found = count_tokens(spark, tmp_dir, end_id=0)
+    assert found.where("n_tokens = 1 and start = 2 * document").agg({"document": "max"}).first()[0] == 399_999
+    assert found.count() == 400_000

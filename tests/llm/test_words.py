@@ -48,3 +48,11 @@ def test_token_ids_equal_those_of_the_reference_tokenizer(vocabulary):
             assert first[-1] == len(ids) and ids.dtype == np.uint32
             for k, text in enumerate(texts[part.first_row : part.first_row + len(first) - 1]):
                 assert ids[first[k] : first[k + 1]].tolist() == plain.encode(text or "", add_special_tokens=False).ids
+
+
+def test_plain_text_never_gives_the_end_mark(vocabulary):
+    encode = encoder(vocabulary)
+    for part in text_slices(pa.array(["a <|endoftext|> b", "<|endoftext|>"])):
+        ids, first = encode.encode(part, marks=False)
+        assert encode.end_of_text not in ids
+        assert encode.encoding.decode(ids.tolist()) == "a <|endoftext|> b<|endoftext|>" and 0 < first[1] < len(ids)
