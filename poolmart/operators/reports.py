@@ -7,7 +7,6 @@ than its share of the scan.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +19,7 @@ from poolmart.functions.measures import finite
 from poolmart.functions.times import day_of
 from poolmart.functions.tokens import list_length
 from poolmart.operators.dimension import reduce_per_pool
+from poolmart.operators.quantiles import exact_quantiles
 
 MEASURES = list(schemas.MEASURES)
 
@@ -202,58 +202,11 @@ def value_histogram(df: DataFrame, column: str = "tvl_usd", bins: int = 10) -> D
     ).orderBy("bin")
 
 
-RANK_BINS = 1000
-
-
-def kth_values(values: DataFrame, ranks: Sequence[int]) -> dict[int, float]:
-    """Exact k-th smallest values (0-based ranks) of the one-column DataFrame ``values``.
-
-    Values are counted in equal bins of a range, and the bin that holds a rank becomes its
-    next range, until that holds a single value. Equal values are counted, never listed, so
-    the driver gets at most ``RANK_BINS`` counts per range whatever the data.
-    """
-    v = F.col(values.columns[0])
-    low, high = values.agg(F.min(v), F.max(v)).first()
-    open_, out = {(low, high, 0): sorted(set(ranks))}, {}
-    while open_:
-        following: dict[tuple[float, float, int], list[int]] = {}
-        for (low, high, below), wanted in open_.items():
-            step = high / RANK_BINS - low / RANK_BINS
-            bin_ = F.floor((v - F.lit(low)) / F.lit(step)) if step > 0 else v
-            bins = (
-                values.where(v.between(F.lit(low), F.lit(high))).groupBy(bin_.alias("bin"))
-                .agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("low"), F.max(v).alias("high")).orderBy("low").collect()
-            )
-            for row in bins:
-                for k in [k for k in wanted if below <= k < below + row["n"]]:
-                    if row["low"] == row["high"]:
-                        out[k] = row["low"]
-                    else:
-                        following.setdefault((row["low"], row["high"], below), []).append(k)
-                below += row["n"]
-        open_ = following
-    return out
-
-
-def exact_quantiles(values: DataFrame, probs: Sequence[float], n: int) -> list[float | None]:
-    """Exact quantiles, interpolated linearly at ``p (n - 1)`` of the sorted values, without one-group buffers."""
-    if n == 0:
-        return [None for _ in probs]
-    positions = [p * (n - 1) for p in probs]
-    ranks = {int(math.floor(x)) for x in positions} | {int(math.ceil(x)) for x in positions}
-    kth = kth_values(values, sorted(ranks))
-    out = []
-    for x in positions:
-        lo, hi = kth[int(math.floor(x))], kth[int(math.ceil(x))]
-        out.append(lo + (hi - lo) * (x - math.floor(x)))
-    return out
-
-
 def profile_columns(df: DataFrame, max_values: int = 10) -> DataFrame:
     """Per column: type, nulls and null percentage; exact statistics for doubles; distinct text values.
 
-    Quantiles are exact, interpolated at ``p (n - 1)``, found by
-    ``exact_quantiles`` rather than a single buffer of all values. Distinct text values
+    Quantiles are exact, interpolated at ``p (n - 1)``; those of all columns are
+    searched together, in a few scans. Infinite values count like others. Distinct text values
     are listed only for columns with at most ``max_values`` of them: a first
     aggregation counts them, and only those columns are collected, so no
     unbounded list is built. The ``*`` row holds the number of repeated rows.
@@ -270,7 +223,6 @@ def profile_columns(df: DataFrame, max_values: int = 10) -> DataFrame:
                 F.max(v).alias(f"max{i}"),
                 F.avg(v).alias(f"mean{i}"),
                 F.stddev_samp(v).alias(f"sd{i}"),
-                F.count(v).alias(f"c{i}"),
             ]
         elif isinstance(f.dataType, T.StringType):
             aggs.append(F.count_distinct(c).alias(f"d{i}"))
@@ -285,6 +237,7 @@ def profile_columns(df: DataFrame, max_values: int = 10) -> DataFrame:
         listed = df.agg(*[F.array_sort(F.collect_set(F.col(n))).alias(n) for n in small_text]).first()
         values = {n: listed[n] for n in small_text}
     distinct_rows = df.distinct().count()
+    quartiles = exact_quantiles(df, [f.name for f in fields if isinstance(f.dataType, T.DoubleType)], [0.25, 0.5, 0.75])
     out = []
     for i, f in enumerate(fields):
         nulls = stats[f"n{i}"]
@@ -297,8 +250,7 @@ def profile_columns(df: DataFrame, max_values: int = 10) -> DataFrame:
             "q25": None, "q75": None, "distinct": None, "values": None,
         }
         if isinstance(f.dataType, T.DoubleType):
-            finite_values = df.select(finite(f.name).alias("v")).where(F.col("v").isNotNull())
-            q = exact_quantiles(finite_values, [0.25, 0.5, 0.75], stats[f"c{i}"])
+            q = quartiles[f.name]
             row.update(min=stats[f"min{i}"], max=stats[f"max{i}"], mean=stats[f"mean{i}"],
                        stddev=stats[f"sd{i}"], q25=q[0], median=q[1], q75=q[2])
         elif isinstance(f.dataType, T.StringType):

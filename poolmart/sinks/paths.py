@@ -47,3 +47,12 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
 def is_dir(spark: SparkSession, path: str) -> bool:
     p, fs = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def move_dir(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a path that does not exist yet, in one rename."""
+    source_path, fs = _fs(spark, source)
+    target_path, _ = _fs(spark, target)
+    # a folder moved onto another would land inside it
+    if fs.exists(target_path) or not fs.rename(source_path, target_path):
+        raise FileExistsError(f"{source} could not be moved to {target}")

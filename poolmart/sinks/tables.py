@@ -4,8 +4,9 @@ Fact tables are folders partitioned by day (``timestamp=YYYY-MM-DD``), so
 loading, checking and replacing a day touch only that day's partition.
 Tables replaced in full are versioned: each replacement is written to a new
 version folder and then committed by a small marker, and readers open the
-newest committed version, so they never see a partial table. Nothing is
-deleted by hand; replacing days uses Spark's partition overwrite.
+newest committed version, so they never see a partial table. Appended days are
+written aside and moved in whole. Nothing is deleted by hand; replacing days
+uses Spark's partition overwrite.
 """
 
 from __future__ import annotations
@@ -96,6 +97,24 @@ def loaded_days(target: DataFrame, start, end) -> DataFrame:
     )
 
 
+def publish_days(rows: DataFrame, target_path: str, days: list[dt.date]) -> None:
+    """Add whole days to a fact table that holds no rows of them, each in one step.
+
+    All days are written aside, in a folder that readers of the table pass over. Then the folder of
+    each day is moved into place by a single rename, in date order. After a stop a day is therefore in
+    the table whole or not at all. This needs a file system that renames folders in one step, such
+    as HDFS or a local disk; on a plain object store use ``replace_table``.
+    """
+    spark, aside = rows.sparkSession, f"{target_path}/_new/{uuid.uuid4().hex}"
+    spread_by(rows.where(F.col(DAY_COLUMN).isin(days)), DAY_COLUMN).write.partitionBy(DAY_COLUMN).parquet(aside)
+    for day in sorted(days):
+        folder = f"{DAY_COLUMN}={day.isoformat()}"
+        if paths.exists(spark, f"{target_path}/{folder}"):
+            # replacing a day by nothing leaves its folder without rows
+            paths.move_dir(spark, f"{target_path}/{folder}", f"{aside}/emptied-{folder}")
+        paths.move_dir(spark, f"{aside}/{folder}", f"{target_path}/{folder}")
+
+
 def append_day_once(candidates: DataFrame, target_path: str, day, markers_path: str | None = None) -> DataFrame:
     """Append one day's facts exactly once, behind the daily gate.
 
@@ -123,7 +142,7 @@ def append_day_once(candidates: DataFrame, target_path: str, day, markers_path:
             elif not verdict["accepted"]:
                 status = "rejected"
             else:
-                spread_by(cands, DAY_COLUMN).write.mode("append").partitionBy(DAY_COLUMN).parquet(target_path)
+                publish_days(cands, target_path, [d])
                 if markers_path:
                     record_markers(spark, markers_path, [(d, n)])
                 status = "appended"
@@ -137,10 +156,9 @@ def append_days_once(candidates: DataFrame, target_path: str, start, end, marker
 
     Each day's outcome is what a day-by-day run in date order would report:
     days are independent, so the gate runs grouped by day, the target is
-    checked once for the whole range, and all accepted days are appended in
-    one write. A write that fails before its commit adds nothing, so a rerun
-    appends exactly the days still missing. A stop while files are being
-    moved into place can leave a day in part; rebuild it with ``replace_days``.
+    checked once for the whole range, and all accepted days are written in
+    one job. Each then enters the table whole, so after a stop a rerun
+    appends exactly the days still missing.
     """
     spark = candidates.sparkSession
     s, e = as_date(start), as_date(end)
@@ -165,13 +183,7 @@ def append_days_once(candidates: DataFrame, target_path: str, start, end, marker
             record_missing_markers(spark, markers_path, [(r["target_date"], r["loaded_rows"]) for r in decided if r["loaded_rows"]])
         to_append = [(r["target_date"], r["rows"]) for r in decided if r["status"] == "appended"]
         if to_append:
-            chosen = [d for d, _ in to_append]
-            (
-                spread_by(cands.where(F.col(DAY_COLUMN).isin(chosen)), DAY_COLUMN)
-                .write.mode("append")
-                .partitionBy(DAY_COLUMN)
-                .parquet(target_path)
-            )
+            publish_days(cands, target_path, [d for d, _ in to_append])
             if markers_path:
                 record_markers(spark, markers_path, to_append)
     finally:

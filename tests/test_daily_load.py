@@ -11,7 +11,8 @@ from poolmart.operators import reports
 from poolmart.operators.dimension import pool_dimension
 from poolmart.plans import entry_points as ep
 from poolmart.plans import jobs
-from poolmart.sinks.tables import MARKERS, read_fact_table, write_new_fact_table
+from poolmart.sinks import paths
+from poolmart.sinks.tables import MARKERS, read_fact_table, replace_days, write_new_fact_table
 from poolmart.streaming.dimension_versions import stream_dimension_versions
 from tests.compare import rows_of
 
@@ -39,6 +40,37 @@ def test_day_is_appended_once_with_a_marker(spark, landed, tmp_dir):
     assert marks() == [(d, 5) for d in DAYS]
 
 
+def test_a_stop_while_publishing_leaves_whole_days(spark, landed, tmp_dir, monkeypatch):
+    whole, stopped = (jobs.fresh_fact_table(spark, f"{tmp_dir}/{name}") for name in ("whole", "stopped"))
+    jobs.catch_up_days(*landed, whole, *DAYS)
+    move, moved = paths.move_dir, []
+
+    def stop_at_the_second(spark, source, target):
+        if moved:
+            raise OSError("stopped")
+        moved.append(target)
+        move(spark, source, target)
+
+    monkeypatch.setattr(paths, "move_dir", stop_at_the_second)
+    with pytest.raises(OSError):
+        jobs.catch_up_days(*landed, stopped, *DAYS, markers_path=f"{tmp_dir}/markers")
+    monkeypatch.undo()
+    assert rows_of(read_fact_table(spark, stopped).collect()) == rows_of(read_fact_table(spark, whole).where(F.col("timestamp") == DAYS[0]).collect())
+    again = jobs.catch_up_days(*landed, stopped, *DAYS, markers_path=f"{tmp_dir}/markers").collect()
+    assert [r["status"] for r in again] == ["already_loaded", "appended"]
+    assert rows_of(read_fact_table(spark, stopped).collect()) == rows_of(read_fact_table(spark, whole).collect())
+    assert spark.read.schema(MARKERS).parquet(f"{tmp_dir}/markers").count() == 2
+
+
+def test_a_day_replaced_by_nothing_can_be_loaded_again(spark, landed, tmp_dir):
+    target = jobs.fresh_fact_table(spark, f"{tmp_dir}/facts")
+    jobs.daily_update(*landed, target, DAYS[0])
+    replace_days(read_fact_table(spark, target).limit(0), target, *DAYS)
+    assert read_fact_table(spark, target).count() == 0
+    assert jobs.daily_update(*landed, target, DAYS[0]).first()["status"] == "appended"
+    assert read_fact_table(spark, target).count() == 5
+
+
 def test_a_large_day_is_written_by_several_tasks(spark, landed, tmp_dir):
     one = jobs.historical_facts(landed[0], pool_dimension(landed[1])).limit(1)
     many = one.crossJoin(spark.range(60_000)).withColumn("source_pool_id", F.sha2(F.col("id").cast("string"), 256)).drop("id")
@@ -56,10 +88,13 @@ def test_rows_of_the_newest_snapshot_may_arrive_later(spark, landed, tmp_dir):
     late = F.col("pool") > "p2"
     for part in (first, second.where(~late)):
         part.coalesce(1).write.mode("append").parquet(f"{tmp_dir}/landed")
-    stream_dimension_versions(spark, f"{tmp_dir}/landed", f"{tmp_dir}/work")
+    for _ in range(3):  # later runs find nothing new, so they merge nothing
+        stream_dimension_versions(spark, f"{tmp_dir}/landed", f"{tmp_dir}/work")
+        assert len(glob.glob(f"{tmp_dir}/work/dimension/*/*/_SUCCESS")) == 2
     second.where(late).coalesce(1).write.mode("append").parquet(f"{tmp_dir}/landed")
     found = stream_dimension_versions(spark, f"{tmp_dir}/landed", f"{tmp_dir}/work")
     assert rows_of(found.collect()) == rows_of(jobs.scd2_replay(first.union(second), f"{tmp_dir}/replay").collect())
+    assert len(glob.glob(f"{tmp_dir}/work/dimension/*/*/_SUCCESS")) == 3
     with pytest.raises(ValueError):
         jobs.scd2_replay(first.withColumn("snapshot_date", F.lit(dt.date(2024, 12, 9))).union(second), f"{tmp_dir}/replay")
 

@@ -20,17 +20,10 @@ def tables_dir(data_dir):
     return os.path.join(data_dir, "sf0.01")
 
 
-def test_daily_update_appends_once(spark, tables_dir, tmp_dir):
+def test_daily_update_of_dirty_empty_and_missing_tables(spark, tables_dir, tmp_dir):
     target = jobs.fresh_fact_table(spark, f"{tmp_dir}/facts")
-    first = ep.daily_update(spark, tables_dir, day="2024-12-20", target=target).first()
-    facts = ep.historical_facts(spark, tables_dir, day="2024-12-20")
-    if first["status"] == "appended":
-        assert rows_of(read_fact_table(spark, target).collect()) == rows_of(facts.collect())
-        again = ep.daily_update(spark, tables_dir, day="2024-12-20", target=target).first()
-        assert again["status"] == "already_loaded"
-    else:
-        assert first["status"] == "rejected"
-        assert read_fact_table(spark, target).count() == 0
+    assert ep.daily_update(spark, tables_dir, day="2024-12-20", target=target).first()["status"] == "rejected"
+    assert read_fact_table(spark, target).count() == 0
     assert ep.daily_update(spark, tables_dir, day="1999-01-01", target=target).first()["status"] == "empty"
     with pytest.raises(Exception):
         ep.daily_update(spark, tables_dir, day="2024-12-21", target=f"{tmp_dir}/missing")

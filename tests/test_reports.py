@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from poolmart import tables
-from poolmart.operators import reports
+from poolmart.operators import quantiles, reports
 from poolmart.operators.facts import backfill_new_pools
 from poolmart.plans import entry_points as ep
 from poolmart.sources.responses import chart_points
@@ -94,12 +95,29 @@ def test_backfill_adds_only_new_pools_once(spark, odd):
     assert rows_of(backfill_new_pools(points, fetched.where(F.lit(False))).collect()) == rows_of(points.collect())
 
 
-def test_exact_quantiles_with_many_equal_values(spark):
-    import random
+PROBS = [0.0, 0.25, 0.5, 0.9, 1.0]
 
+
+def test_exact_quantiles_of_several_columns(spark):
     rng = random.Random(7)
-    values = [rng.choice([rng.uniform(-5, 5), 1.0, 2.5, 2.5, 2.5]) for _ in range(5000)]
-    df = spark.createDataFrame([(v,) for v in values], "v double")
-    got = reports.exact_quantiles(df, [0.0, 0.25, 0.5, 0.9, 1.0], len(values))
-    want = np.quantile(np.array(values), [0.0, 0.25, 0.5, 0.9, 1.0])
-    assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12) for a, b in zip(got, want))
+    nan, inf = float("nan"), float("inf")
+    columns = {
+        "equal": [rng.choice([rng.uniform(-5, 5), 1.0, 2.5, 2.5, 2.5]) for _ in range(5000)],
+        "wide": [rng.choice([-1, 1]) * 10 ** rng.uniform(-300, 300) for _ in range(5000)],
+        "close": [1e15 + rng.randrange(4000) / 8 for _ in range(5000)],
+        "tiny": [rng.choice([0.0, 5e-324, 1e-323, 2e-310]) for _ in range(5000)],
+    }
+    df = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} double" for c in columns))
+    odd = spark.createDataFrame([(None,) * 4, (nan,) * 4], df.schema)
+    found = quantiles.exact_quantiles(df.union(odd), list(columns), PROBS)
+    for name, values in columns.items():
+        assert found[name] == pytest.approx(np.quantile(values, PROBS).tolist(), rel=1e-12, abs=0)
+    ends = spark.createDataFrame([(v, inf, None) for v in (-inf, 3.0, 1.0, 2.0, inf, inf, nan)], "v double, w double, x double")
+    assert quantiles.exact_quantiles(ends, ["v", "w", "x"], [0.0, 0.2, 0.5, 0.6, 0.7, 1.0]) == {
+        "v": [-inf, 1.0, 2.5, 3.0, inf, inf], "w": [inf] * 6, "x": [None] * 6}
+
+
+def test_profile_of_infinite_values(spark):
+    rows = spark.createDataFrame([(v,) for v in (1.0, 2.0, 3.0, float("inf"), float("nan"), None)], "v double")
+    (profile,) = reports.profile_columns(rows).where("column_name = 'v'").collect()
+    assert (profile["nulls"], profile["min"], profile["median"], profile["max"], profile["mean"]) == (1, 1.0, 2.5, float("inf"), float("inf"))
