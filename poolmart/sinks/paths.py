@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -56,3 +58,10 @@ def move_dir(spark: SparkSession, source: str, target: str) -> None:
     # a folder moved onto another would land inside it
     if fs.exists(target_path) or not fs.rename(source_path, target_path):
         raise FileExistsError(f"{source} could not be moved to {target}")
+
+
+def file_system(path: str):
+    """The file system of a path or URI and the path within it, for code that runs in tasks."""
+    from pyarrow.fs import FileSystem
+
+    return FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
