@@ -160,15 +160,48 @@ def gate_by_day(candidates: DataFrame, day_column: str = "_target_date", low: in
     return verdict(per_day.withColumnRenamed(day_column, "target_date"), low, high)
 
 
+def count_warning(rows: Column, low: int = LOW_COUNT, high: int = HIGH_COUNT) -> Column:
+    return F.when(rows < low, F.lit("low_count")).when(rows > high, F.lit("high_count"))
+
+
+def gate_reasons() -> Column:
+    """The reasons whose columns, named after them, hold 1."""
+    return F.array_compact(F.array(*[F.when(F.coalesce(F.col(r), F.lit(0)) == 1, F.lit(r)) for r in GATE_REASONS]))
+
+
+def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per day, how the rows of a fact table would change, and what the daily gate says of the new rows.
+
+    ``removed`` rows must go and ``added`` ones come to turn the day's rows before into those after.
+    Rows are the same if all columns are, null equal to null and NaN to NaN; repeats count each
+    time. A null day is a day of its own, and days without new rows are judged as empty.
+    """
+    columns = before.columns
+    sides = [df.select(*columns, F.lit(b).alias("_before"), F.lit(a).alias("_after")) for df, b, a in ((before, 1, 0), (after, 0, 1))]
+    exact = sides[0].unionByName(sides[1]).groupBy(*columns).agg(F.sum("_before").alias("_before"), F.sum("_after").alias("_after"))
+    stays = F.col("_after") > 0
+
+    def some(condition: Column, reason: str) -> Column:
+        return F.max(F.when(stays & condition, 1).otherwise(0)).alias(reason)
+
+    per_day = exact.groupBy("timestamp").agg(
+        F.sum("_before").alias("rows_before"), F.sum("_after").alias("rows_after"),
+        F.sum(F.greatest(F.col("_after") - F.col("_before"), F.lit(0))).alias("added"),
+        F.sum(F.greatest(F.col("_before") - F.col("_after"), F.lit(0))).alias("removed"),
+        *[some(F.col(c).isNull(), f"null_{c}") for c in ("pool_id", "source_pool_id", "tvl_usd")],
+        some(F.col("_after") > 1, "duplicate_rows"),
+    ).withColumns({"null_timestamp": (F.col("timestamp").isNull() & (F.col("rows_after") > 0)).cast("int"), "wrong_day": F.lit(0)})
+    return per_day.select("timestamp", "rows_before", "rows_after", "added", "removed",
+                          count_warning(F.col("rows_after")).alias("warning"), gate_reasons().alias("reasons"))
+
+
 def verdict(per_day: DataFrame, low: int = LOW_COUNT, high: int = HIGH_COUNT) -> DataFrame:
     rows = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
-    reasons = F.array_compact(
-        F.array(*[F.when(F.coalesce(F.col(r), F.lit(0)) == 1, F.lit(r)) for r in GATE_REASONS])
-    )
+    reasons = gate_reasons()
     return per_day.select(
         F.col("target_date"),
         rows.alias("rows"),
-        F.when(rows < low, F.lit("low_count")).when(rows > high, F.lit("high_count")).alias("warning"),
+        count_warning(rows, low, high).alias("warning"),
         reasons.alias("reasons"),
         (F.size(reasons) == 0).alias("accepted"),
     )

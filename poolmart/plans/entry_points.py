@@ -22,7 +22,7 @@ from poolmart.operators.dimension import latest_snapshot, pool_dimension as buil
 from poolmart.plans import jobs
 from poolmart.session import new_work_dir, use_utc
 from poolmart.sinks import files, tables as table_sinks
-from poolmart.sources import responses
+from poolmart.sources import fields, responses
 
 DEFAULT_DAY = "2024-12-20"
 RANGE_START = "2024-12-01"
@@ -212,6 +212,12 @@ def ingest_pool_snapshot(spark: SparkSession, root: str, target: str | None = No
     return spark.read.schema(schemas.struct_type(schemas.POOL_SNAPSHOTS)).parquet(target).select(*schemas.names(schemas.POOL_SNAPSHOTS))
 
 
+def response_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Every field of the API's records: how often it occurs, its types, and whether it is read."""
+    _prep(spark)
+    return fields.response_fields(_responses(spark, root))
+
+
 def ingest_pool_catalog(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Pool catalog rows with risk, stablecoin and exposure attributes, landed partitioned by day."""
     _prep(spark)
@@ -305,6 +311,18 @@ def dataset_info(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
+def refresh_dry_run(spark: SparkSession, root: str, protocols=None) -> DataFrame:
+    """What a refresh from the landed responses would change in the published facts, per day; nothing is written."""
+    _prep(spark)
+    return jobs.refresh_dry_run(_responses(spark, root), _snapshots(spark, root), _points(spark, root), protocols)
+
+
+def publish_catalog(spark: SparkSession, root: str, protocols=None, target: str | None = None, database: str = "default") -> DataFrame:
+    """The dimension and fact tables under fixed names in the catalog, each with descriptions."""
+    _prep(spark)
+    return jobs.publish_catalog(_points(spark, root), _snapshots(spark, root), target or new_work_dir(spark, "catalog"), protocols, database)
+
+
 def initial_load(spark: SparkSession, root: str, protocols=None, target: str | None = None) -> DataFrame:
     """Full fact history and its dimension published as new tables; returns the fact rows written."""
     _prep(spark)

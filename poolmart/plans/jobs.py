@@ -17,8 +17,10 @@ from poolmart.functions.times import as_date, day_text_range
 from poolmart.operators import versions
 from poolmart.operators.dimension import pool_dimension
 from poolmart.operators.facts import backfill_new_pools, dedupe_history, historical_facts
+from poolmart.operators.quality import fact_changes
 from poolmart.operators.reports import sample_monthly, sample_weekly
 from poolmart.sinks import paths
+from poolmart.sinks.catalog import COLUMNS, describe_tables, publish_table
 from poolmart.sinks.files import write_snapshot
 from poolmart.sinks.tables import (
     TargetNotEmptyError,
@@ -182,6 +184,21 @@ def backfill_history(points: DataFrame, fetched: DataFrame, target_root: str) ->
     return spark.read.schema(schemas.struct_type(schemas.POOL_POINTS)).parquet(out)
 
 
+def merged_points(responses: DataFrame, points: DataFrame) -> DataFrame:
+    """Stored history points together with those of chart responses, the latest version of each."""
+    fetched = parsers.chart_points(responses).where(F.col("pool_id").isNotNull())
+    return dedupe_history(points.unionByName(fetched)).drop("versions")
+
+
+def refresh_dry_run(responses: DataFrame, snapshots: DataFrame, points: DataFrame, protocols=None) -> DataFrame:
+    """What ``refresh_from_responses`` would change in the published facts, per day, without writing anything."""
+    fetched = parsers.pool_snapshot_rows(responses)
+    kept = snapshots.join(fetched.select("snapshot_date").distinct(), "snapshot_date", "left_anti").select(*fetched.columns)
+    before = historical_facts(points, pool_dimension(snapshots, protocols))
+    after = historical_facts(merged_points(responses, points), pool_dimension(kept.unionByName(fetched), protocols))
+    return fact_changes(before, after)
+
+
 def refresh_from_responses(responses: DataFrame, snapshots: DataFrame, points: DataFrame, target_root: str, protocols=None) -> DataFrame:
     """Merge a run's raw responses with the stored snapshots and points, and build all facts anew.
 
@@ -197,9 +214,7 @@ def refresh_from_responses(responses: DataFrame, snapshots: DataFrame, points: D
     snapshots_path = f"{target_root}/snapshots"
     write_snapshot(snapshots, snapshots_path, "snapshot_date")
     write_snapshot(parsers.pool_snapshot_rows(responses), snapshots_path, "snapshot_date")
-    fetched = parsers.chart_points(responses).where(F.col("pool_id").isNotNull())
-    merged = dedupe_history(points.unionByName(fetched)).drop("versions")
-    merged.write.mode("errorifexists").parquet(f"{target_root}/points")
+    merged_points(responses, points).write.mode("errorifexists").parquet(f"{target_root}/points")
 
     def written(name: str, ddl: str) -> DataFrame:
         return spark.read.schema(schemas.struct_type(ddl)).parquet(f"{target_root}/{name}")
@@ -207,6 +222,31 @@ def refresh_from_responses(responses: DataFrame, snapshots: DataFrame, points: D
     return initial_load(written("points", schemas.POOL_POINTS), written("snapshots", schemas.POOL_SNAPSHOTS), target_root, protocols)
 
 
+def publish_catalog(points: DataFrame, snapshots: DataFrame, folder: str, protocols=None, database: str = "default") -> DataFrame:
+    """Publish the dimension and fact tables, plain and versioned, as described catalog tables.
+
+    Returns what the published tables tell about themselves, a row per table and column.
+    """
+    spark = points.sparkSession
+    at_snapshot = {
+        "timestamp": "Time of the pool's last update, as the API writes it",
+        "tvl_usd": "Total value locked in the pool at the snapshot, in US dollars",
+    }
+
+    def publish(name: str, df: DataFrame, description: str, columns: dict[str, str], cluster_by: str | None = None) -> DataFrame:
+        publish_table(df, f"{database}.{name}", f"{folder}/{name}", description, COLUMNS | columns, cluster_by)
+        return spark.table(f"{database}.{name}")
+
+    dim = publish("pool_dimension", pool_dimension(snapshots, protocols), "One row per pool record of the newest snapshot", at_snapshot)
+    publish("historical_facts", historical_facts(points, dim), "One row per pool and history point, with the measures of its day",
+            {"pool_id": "Contract address of the pool, as bytes"}, "timestamp")
+    history = publish("pool_dimension_versions", versions.rebuild(snapshots, protocols),
+                      "One row per pool and period in which its attributes stayed the same", at_snapshot)
+    publish("asof_facts", versions.asof_facts(points, history),
+            "One row per history point, with the attributes that its pool had on that day", {}, "timestamp")
+    return describe_tables(spark, [f"{database}.{n}" for n in ("pool_dimension", "historical_facts", "pool_dimension_versions", "asof_facts")])
+
+
 def fresh_fact_table(spark: SparkSession, path: str) -> str:
     """Create an empty fact table at ``path`` and return the path."""
     create_fact_table(spark, path)

@@ -178,6 +178,11 @@ def _text(c: Column) -> Column:
     return F.coalesce(c, F.lit(""))
 
 
+def protocol_lists(responses: DataFrame) -> DataFrame:
+    """Successful ``protocols`` responses whose body is a JSON list."""
+    return _ok(responses, "protocols").where(F.col("body").rlike(r"^\s*\["))
+
+
 def protocol_rows(responses: DataFrame) -> DataFrame:
     """One typed row per protocol of successful ``protocols`` responses (JSON list bodies).
 
@@ -185,8 +190,7 @@ def protocol_rows(responses: DataFrame) -> DataFrame:
     ``chain_tvls`` is an empty map when null or empty and null when any value
     is not a number.
     """
-    ok = _ok(responses, "protocols").where(F.col("body").rlike(r"^\s*\["))
-    rows = ok.select(F.explode(F.from_json("body", PROTOCOL_LIST_BODY)).alias("r"))
+    rows = protocol_lists(responses).select(F.explode(F.from_json("body", PROTOCOL_LIST_BODY)).alias("r"))
     tvls = F.col("r.chainTvls")
     return rows.select(
         _text(F.col("r.id")).alias("id"),
