@@ -22,8 +22,8 @@ from poolmart.llm.words import SPACES, find_words, shingles, text_slices
 BUCKET_BITS = 16
 #: Target documents that the target model is fitted on, at most; those of smallest hash are taken.
 MOST_TARGETS = 50_000
-#: Share of the target documents that a selection should hold on to. It is measured on every
-#: fourth of them, which the target model does not see.
+#: Share of the target documents that a selection should hold on to. It is measured on all of them
+#: that the target model is not fitted on, every fourth at least.
 TARGET_RECALL, MEASURED = 0.998, 4
 #: Occurrences of each bucket that count as equally likely under both models.
 PRIOR = 5
@@ -60,21 +60,25 @@ def _weigh(batches: Iterator[pa.RecordBatch], ratios: np.ndarray) -> Iterator[pa
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(weights)], ["doc_id", "log_weight"])
 
 
-def weigh_documents(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
+def fitted_targets(targets: DataFrame) -> DataFrame:
+    """The ``doc_id`` of the target documents that the target model is fitted on."""
+    some = targets.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().where(
+        F.pmod(F.xxhash64("doc_id", F.lit("measured")), F.lit(MEASURED)) != 0)
+    return stored(some.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_TARGETS), "fitted-targets")
+
+
+def weigh_documents(docs: DataFrame, fitted: DataFrame, seed: int = 0) -> DataFrame:
     """Log weight of every document, and its weight with Gumbel noise.
 
-    ``targets`` has the ``doc_id`` of documents of the wanted kind. Returns ``doc_id``,
-    ``log_weight``, ``noisy_weight`` and ``measured``, which marks targets that the model was not
-    fitted on, for each row of ``docs``. The noise depends on
+    ``fitted`` has the ``doc_id`` of at most ``MOST_TARGETS`` documents of the wanted kind. Returns
+    ``doc_id``, ``log_weight`` and ``noisy_weight`` for each row of ``docs``. The noise depends on
     ``doc_id`` and ``seed`` alone, so a repeated task draws the same. Texts without words, and all
     texts if there are no targets, weigh 0.
     """
-    chosen = (targets.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_TARGETS)
-              .withColumn("measured", F.pmod(F.xxhash64("doc_id", F.lit("measured")), F.lit(MEASURED)) == 0))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     # at most MOST_TARGETS short rows
-    marked = texts.join(F.broadcast(chosen), "doc_id", "left").select("text", F.coalesce(~F.col("measured"), F.lit(False)))
+    marks = F.broadcast(fitted.withColumn("fitted", F.lit(True)))
+    marked = texts.join(marks, "doc_id", "left").select("text", F.coalesce("fitted", F.lit(False)))
     sums = map_texts(marked, _count, "bucket long, raw long, target long").groupBy("bucket").agg(F.sum("raw"), F.sum("target")).collect()
     counts = np.zeros((2, 1 << BUCKET_BITS))
     for bucket, raw, target in sums:
@@ -85,8 +89,7 @@ def weigh_documents(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataF
         ratios = np.log((counts[1] + PRIOR) / (expected + PRIOR))
     weighed = map_texts(texts, partial(_weigh, ratios=ratios), "doc_id long, log_weight double")
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / F.lit(float(1 << 53))
-    return (weighed.withColumn("noisy_weight", F.col("log_weight") - F.log(-F.log(uniform)))
-            .join(F.broadcast(chosen), "doc_id", "left").withColumn("measured", F.coalesce("measured", F.lit(False))))
+    return weighed.withColumn("noisy_weight", F.col("log_weight") - F.log(-F.log(uniform)))
 
 
 def _kth_largest(weighed: DataFrame, k: int) -> float:
@@ -113,9 +116,11 @@ def resample(docs: DataFrame, targets: DataFrame, k: int | None = None, seed: in
     ``noisy_weight`` and whether it is ``drawn`` for every row. An empty table gives no rows; without
     targets every weight is equal, and without ``k`` all rows are drawn.
     """
-    weighed = stored(weigh_documents(docs, targets, seed), "weights")
+    fitted = fitted_targets(targets)
+    weighed = stored(weigh_documents(docs, fitted, seed), "weights")
     if k is None:
-        known = weighed.where("measured")
+        unseen = targets.select(F.col("doc_id").cast("long").alias("doc_id")).join(F.broadcast(fitted), "doc_id", "left_anti")
+        known = stored(weighed.join(unseen, "doc_id", "left_semi").select("noisy_weight"), "unseen-targets")
         number = known.count()
         bar = _kth_largest(known, max(1, round(TARGET_RECALL * number))) if number else float("-inf")
     else:

@@ -2,6 +2,7 @@
 
 import random
 
+from poolmart.llm import importance
 from poolmart.llm.importance import resample
 from poolmart.llm.toxicity import score_documents, train
 
@@ -30,7 +31,7 @@ def test_toxic_sentences_are_found(spark, texts):
     assert all(r.score < 0.01 for r in score_documents(docs, train(docs, spark.createDataFrame([], "doc_id long, toxic int"))).collect())
 
 
-def test_importance_prefers_the_target_kind(spark, texts):
+def test_importance_prefers_the_target_kind(spark, texts, monkeypatch):
     pick = random.Random(8)
     rows = [_sentence(pick, 60) if k % 3 else " ".join(f"junk{pick.randrange(400)}!!" for _ in range(60)) for k in range(900)] + [None, ""]
     docs = texts(rows)
@@ -38,6 +39,10 @@ def test_importance_prefers_the_target_kind(spark, texts):
     drawn = {r.doc_id for r in resample(docs, targets).where("drawn").collect()}
     unseen = range(450, 900)
     assert sum(k in drawn for k in unseen if k % 3) >= 290 and sum(k in drawn for k in unseen if k % 3 == 0) <= 5
+    monkeypatch.setattr(importance, "MOST_TARGETS", 40)  # limits what is fitted, not what the threshold is measured on
+    few = {r.doc_id for r in resample(docs, targets).where("drawn").collect()}
+    assert sum(k in few for k in range(450) if k % 3) >= 297 and sum(k in few for k in unseen if k % 3 == 0) <= 5
+    monkeypatch.undo()
     assert resample(docs, targets, k=100).where("drawn").count() == 100
     assert resample(docs, targets.limit(0)).where("drawn").count() == len(rows)
     assert resample(docs.limit(0), targets).count() == 0
