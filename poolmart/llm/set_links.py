@@ -22,7 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolmart.llm.tables import components, map_texts, small_side, stored
@@ -182,19 +182,22 @@ def linked_documents(docs: DataFrame, id_column: str = "doc_id", text_column: st
     sets = stored(map_texts(docs, partial(_describe, size=shingle_words, percent=percent),
         "doc_id long, n_shingles long, digest_1 long, digest_2 long, parts array<struct<need: int, keys: array<long>>>"), "sets")
     same = ["n_shingles", "digest_1", "digest_2"]
-    first = sets.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("first_id"))
-    named = stored(sets.select("doc_id", *same).join(first, same, "left")
+    first = sets.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
+    # only what is held more than once is joined, from a table of its own, so that hot keys can be split
+    first = stored(first.where("n > 1").drop("n"), "repeated-sets")
+    named = stored(sets.select("doc_id", *same).join(small_side(first, 64), same, "left")
                    .select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), "named")
 
     copies = named.where("doc_id <> first_id").select("doc_id")
     parts = (sets.join(small_side(copies, 16), "doc_id", "left_anti").select("doc_id", F.inline("parts"))
              .select("doc_id", "need", F.explode("keys").alias("part")))
-    holders = F.count("*").over(Window.partitionBy("part"))
-    shared = stored(parts.withColumn("holders", holders).where("holders > 1").drop("holders"), "shared-parts")
+    held = stored(parts.groupBy("part").count().where("count > 1").select("part"), "held-parts")
+    shared = stored(parts.join(small_side(held, 16), "part", "left_semi"), "shared-parts")
     # the last bit of need tells the two lists of a set apart
     similar = shared.groupBy("doc_id", "need").count().where("count >= need div 2").select("doc_id", "need")
-    met = shared.join(similar, ["doc_id", "need"]).select(
-        F.col("doc_id").alias("a"), F.min("doc_id").over(Window.partitionBy("part")).alias("b"))
+    meeting = stored(shared.join(similar, ["doc_id", "need"]).select("part", F.col("doc_id").alias("a")), "meeting-sets")
+    least = stored(meeting.groupBy("part").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n"), "least-sets")
+    met = meeting.join(small_side(least, 32), "part").select("a", "b")
     families = components(met.where("a <> b"))
     heads = families.select(F.col("component").alias("node"), "component").distinct()
     members = families.union(heads).join(named.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
