@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,10 +67,10 @@ def _null_or_empty(c: str) -> Column:
     return F.col(c).isNull() | (F.col(c) == F.lit(""))
 
 
-def business_rules(df: DataFrame, table_name: str, timestamp_is_text: bool) -> DataFrame:
-    """Rule violations graded 'error', 'warning' or 'info'; every rule reported, even with 0."""
+def rule_list(timestamp_is_text: bool) -> list[tuple[str, str, Column]]:
+    """Name, severity and condition of every rule that rows should not break."""
     apy = F.col("apy")
-    rules = [
+    return [
         ("null_or_empty_protocol_slug", "error", _null_or_empty("protocol_slug")),
         ("null_or_empty_chain", "error", _null_or_empty("chain")),
         ("negative_tvl", "warning", F.col("tvl_usd") < 0),
@@ -81,6 +81,31 @@ def business_rules(df: DataFrame, table_name: str, timestamp_is_text: bool) -> D
             _null_or_empty("timestamp") if timestamp_is_text else F.col("timestamp").isNull(),
         ),
     ]
+
+
+WRITE_CHECKS = "table_name string, check string, severity string, violations bigint"
+
+
+def check_while_writing(df: DataFrame, table_name: str, timestamp_is_text: bool) -> tuple[DataFrame, Callable[[], list[tuple]]]:
+    """``df`` with counters for nulls in required columns and broken rules, and a function that reads them.
+
+    The counts come from the first action on the returned DataFrame, such as its write, so the
+    checks need no scan of their own. The function waits for that action.
+    """
+    checks = [(f"null_{c}", "error", F.col(c).isNull()) for c in REQUIRED_NOT_NULL if c in df.columns] + rule_list(timestamp_is_text)
+    seen = Observation()
+    counts = [F.count_if(F.coalesce(broken, F.lit(False))).alias(f"c{i}") for i, (_, _, broken) in enumerate(checks)]
+
+    def read() -> list[tuple]:
+        found = seen.get
+        return [(table_name, name, severity, found[f"c{i}"]) for i, (name, severity, _) in enumerate(checks)]
+
+    return df.observe(seen, *counts), read
+
+
+def business_rules(df: DataFrame, table_name: str, timestamp_is_text: bool) -> DataFrame:
+    """Rule violations graded 'error', 'warning' or 'info'; every rule reported, even with 0."""
+    rules = rule_list(timestamp_is_text)
     one = df.agg(*[F.count_if(F.coalesce(p, F.lit(False))).alias(f"r{i}") for i, (_, _, p) in enumerate(rules)])
     entries = F.array(
         *[

@@ -17,7 +17,7 @@ from poolmart.functions.times import as_date, day_text_range
 from poolmart.operators import versions
 from poolmart.operators.dimension import pool_dimension
 from poolmart.operators.facts import backfill_new_pools, dedupe_history, historical_facts
-from poolmart.operators.quality import fact_changes
+from poolmart.operators.quality import WRITE_CHECKS, check_while_writing, fact_changes
 from poolmart.operators.reports import sample_monthly, sample_weekly
 from poolmart.sinks import paths
 from poolmart.sinks.catalog import COLUMNS, describe_tables, publish_table
@@ -42,7 +42,8 @@ def initial_load(points: DataFrame, snapshots: DataFrame, target_root: str, prot
 
     Writes ``dimension`` (plain Parquet) and ``facts`` (partitioned by day)
     under ``target_root``; a target that already holds facts is refused and
-    nothing is written. Returns the fact rows as written.
+    nothing is written. Nulls and broken rules are counted during both writes
+    and kept in ``checks``. Returns the fact rows as written.
     """
     spark = points.sparkSession
     facts_path = f"{target_root}/facts"
@@ -50,8 +51,11 @@ def initial_load(points: DataFrame, snapshots: DataFrame, target_root: str, prot
     facts = historical_facts(points, dim)
     if has_rows(spark, facts_path):
         raise TargetNotEmptyError(f"{facts_path} already holds rows")
+    dim, dimension_checks = check_while_writing(dim, "dimension", timestamp_is_text=True)
     dim.write.mode("overwrite").parquet(f"{target_root}/dimension")
+    facts, fact_checks = check_while_writing(facts, "facts", timestamp_is_text=False)
     write_new_fact_table(facts, facts_path)
+    spark.createDataFrame(dimension_checks() + fact_checks(), WRITE_CHECKS).coalesce(1).write.mode("overwrite").parquet(f"{target_root}/checks")
     return read_fact_table(spark, facts_path)
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from poolmart import schemas
-from poolmart.operators import reports
+from poolmart.operators import quality, reports
 from poolmart.operators.dimension import pool_dimension
 from poolmart.plans import entry_points as ep
 from poolmart.plans import jobs
@@ -71,6 +71,18 @@ def test_a_day_replaced_by_nothing_can_be_loaded_again(spark, landed, tmp_dir):
     assert read_fact_table(spark, target).count() == 5
 
 
+def test_a_full_load_counts_faults_while_it_writes(spark, landed, tmp_dir):
+    points, snapshots = landed
+    odd = points.withColumn("tvl_usd", F.when(F.col("pool_id") == "p1", -1.0).when(F.col("pool_id") != "p2", F.col("tvl_usd")))
+    facts = jobs.initial_load(odd, snapshots.withColumn("chain", F.lit("")), f"{tmp_dir}/load")
+    found = {(r.table_name, r.check): r.violations for r in spark.read.parquet(f"{tmp_dir}/load/checks").collect()}
+    rules = {(r.table_name, r.rule): r.violations for r in quality.business_rules(facts, "facts", False).collect()}
+    assert rules.items() <= found.items()
+    assert found["facts", "negative_tvl"] == 2 and found["facts", "null_or_empty_chain"] == 10 and found["dimension", "null_or_empty_chain"] == 5
+    nulls = {("facts", r.check): r.violations for r in quality.check_contract(facts, schemas.FACTS, "facts").collect() if r.check != "schema"}
+    assert nulls and nulls.items() <= found.items()
+
+
 def test_a_large_day_is_written_by_several_tasks(spark, landed, tmp_dir):
     one = jobs.historical_facts(landed[0], pool_dimension(landed[1])).limit(1)
     many = one.crossJoin(spark.range(60_000)).withColumn("source_pool_id", F.sha2(F.col("id").cast("string"), 256)).drop("id")
