@@ -325,6 +325,26 @@ def pool_changes(points: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
+def token_yields(points: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Per day and token, the pools that hold the token, their TVL, and their yield weighted by TVL.
+
+    A pool counts in full for each of its tokens, on every day that it reports. Tokens are contract
+    addresses in lower case; nulls and empty ones are left out. Sums take finite values only, and
+    the yield needs a TVL above 0.
+    """
+    held = dimension.select("pool_id", F.explode("underlying_tokens").alias("token")).where("token <> ''").select(
+        "pool_id", F.lower("token").alias("token")).distinct()
+
+    def bounded(name: str) -> Column:
+        return F.when(~F.isnan(name) & (F.abs(name) < float("inf")), F.col(name))
+
+    tvl = bounded("tvl_usd")
+    weight = F.when((tvl > 0) & bounded("apy").isNotNull(), tvl)
+    return daily_values(points, dimension).join(held, "pool_id").groupBy("day", "token").agg(
+        F.count("*").alias("pools"), F.coalesce(F.sum(tvl), F.lit(0.0)).alias("tvl_usd"),
+        (F.sum(weight * F.col("apy")) / F.sum(weight)).alias("apy"))
+
+
 def protocol_chain_report(facts: DataFrame) -> DataFrame:
     """Per protocol and chain: pools, points, first and last day, last day's TVL and mean APY.
 

@@ -535,6 +535,12 @@ def pool_apy_changes(spark: SparkSession, root: str, protocols=None) -> DataFram
     return reports.pool_changes(_points(spark, root), build_dimension(_snapshots(spark, root), protocols))
 
 
+def token_yields(spark: SparkSession, root: str, protocols=None) -> DataFrame:
+    """TVL and yield per day and token, over the pools that hold the token."""
+    _prep(spark)
+    return reports.token_yields(_points(spark, root), build_dimension(_snapshots(spark, root), protocols))
+
+
 def history_in_range(spark: SparkSession, root: str, start=RANGE_START, end=RANGE_END) -> DataFrame:
     """History points whose written day lies in an inclusive range."""
     _prep(spark)

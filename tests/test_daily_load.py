@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from poolmart import schemas
 from poolmart.operators import quality, reports
 from poolmart.operators.dimension import pool_dimension
+from poolmart.operators.facts import pool_series
 from poolmart.plans import entry_points as ep
 from poolmart.plans import jobs
 from poolmart.sinks import paths
@@ -160,3 +161,36 @@ def test_one_protocol_by_slug(spark, data_dir):
     assert top["slug"] == ep.top_protocols(spark, f"{data_dir}/sf0.01").first()["slug"]
     with pytest.raises(Exception, match="not found"):
         ep.lookup_protocol(spark, f"{data_dir}/sf0.01", slug=top["slug"] + " ")
+
+
+def test_yield_of_a_token_is_weighted_by_tvl(spark, landed):
+    nan, inf = float("nan"), float("inf")
+    tokens = {"p0": ["0xA", "0xa", None, ""], "p1": ["0xa", "0xB"], "p2": ["0xb"], "p3": None, "p4": ["0xb"]}
+    held = spark.createDataFrame(list(tokens.items()), "pool string, tokens array<string>")
+    pools = landed[1].join(held, "pool").withColumn("underlying_tokens", F.col("tokens")).select(landed[1].columns)
+    points = [("p0", 10.0, 1.0), ("p1", 30.0, 5.0), ("p2", -4.0, 9.0), ("p3", 7.0, 7.0), ("p4", inf, 2.0)]
+    table = spark.createDataFrame([(p, f"{d}T00:00:00Z", t, a) for p, t, a in points for d in DAYS[:1]] + [("p2", f"{DAYS[1]}T00:00:00Z", 5.0, nan)],
+                                  "pool_id string, timestamp string, tvl_usd double, apy double").withColumn("fetched_at", F.current_timestamp())
+    found = {(str(r.day), r.token): (r.pools, r.tvl_usd, r.apy) for r in reports.token_yields(table, pool_dimension(pools)).collect()}
+    assert found == {(DAYS[0], "0xa"): (2, 40.0, 4.0), (DAYS[0], "0xb"): (3, 26.0, 5.0), (DAYS[1], "0xb"): (1, 5.0, None)}
+
+
+def test_exported_lines_are_whole(spark, landed, tmp_dir):
+    points, snapshots = landed
+    points.where("pool_id = 'p3'").write.parquet(f"{tmp_dir}/pool_points.parquet")
+    snapshots.withColumn("symbol", F.lit(None).cast("string")).write.parquet(f"{tmp_dir}/pool_snapshots.parquet")
+    ep.export_ndjson(spark, tmp_dir, day=DAYS[0], target=f"{tmp_dir}/lines")
+    (line,) = [line for name in glob.glob(f"{tmp_dir}/lines/*.json") for line in open(name)]
+    assert line.strip() == (
+        '{"timestamp":"2024-12-20","pool_id":"0x' + "0" * 39 + '3","source_pool_id":"p3","protocol_slug":"slug","chain":"Ethereum","symbol":null,'
+        '"tvl_usd":13.0,"apy":1.0,"apy_base":1.0,"apy_reward":null}')
+
+
+def test_series_and_counts_come_in_order(spark, landed):
+    points, snapshots = landed
+    mixed = points.unionByName(points.withColumn("timestamp", F.lit("2024-12-01T00:00:00Z"))).repartition(7)
+    times = [r.timestamp for r in pool_series(mixed, snapshots, f"0x{3:040x}").collect()]
+    assert times == sorted(times) and len(times) == 4
+    facts = jobs.historical_facts(mixed.where("pool_id <> 'p1' or timestamp < '2024-12-02'"), pool_dimension(snapshots))
+    rows = [(r.address, r.rows) for r in reports.rows_per_address(facts).collect()]
+    assert rows == [(f"0x{k:040x}", 4) for k in (0, 2, 3, 4)] + [(f"0x{1:040x}", 2)]
