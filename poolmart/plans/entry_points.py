@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from poolmart import schemas, tables
 from poolmart.functions import addresses, hashing, jsoncols, measures, names, times, tokens
 from poolmart.operators import facts as facts_ops
-from poolmart.operators import dimension, monitoring, quality, reports, versions
+from poolmart.operators import day_totals, dimension, monitoring, quality, reports, versions
 from poolmart.operators.dimension import latest_snapshot, pool_dimension as build_dimension
 from poolmart.plans import jobs
 from poolmart.session import new_work_dir, use_utc
@@ -672,6 +672,20 @@ def facts_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.facts_summary(_facts(spark, root))
 
 
+def monthly_summary(spark: SparkSession, root: str, protocols=None, target: str | None = None) -> DataFrame:
+    """The fact history summed up per month, from totals that are kept per day.
+
+    The facts are published under ``target`` unless it holds them already; then only days that have changed are read.
+    """
+    _prep(spark)
+    target = target or new_work_dir(spark, "monthly_summary")
+    if not table_sinks.has_rows(spark, f"{target}/facts"):
+        jobs.initial_load(_points(spark, root), _snapshots(spark, root), target, protocols)
+    jobs.refresh_day_totals(spark, f"{target}/facts", f"{target}/day_totals")
+    totals = table_sinks.read_table_version(spark, f"{target}/day_totals/totals")
+    return day_totals.summarize_days(totals, month=F.trunc("timestamp", "month")).orderBy("month")
+
+
 def typed_summary(spark: SparkSession, root: str) -> DataFrame:
     """Every column of the snapshot and history tables summarised by its type."""
     _prep(spark)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from poolmart import schemas
 from poolmart.functions.times import as_date, day_text_range
 from poolmart.operators import versions
+from poolmart.operators.day_totals import POOL_NUMBERS, day_totals, number_new_pools
 from poolmart.operators.dimension import pool_dimension
 from poolmart.operators.facts import backfill_new_pools, dedupe_history, historical_facts
 from poolmart.operators.quality import WRITE_CHECKS, check_while_writing, fact_changes
@@ -26,7 +27,9 @@ from poolmart.sinks.tables import (
     TargetNotEmptyError,
     append_day_once,
     append_days_once,
+    committed_versions,
     create_fact_table,
+    day_files,
     has_rows,
     read_fact_table,
     read_table_version,
@@ -251,6 +254,38 @@ def publish_catalog(points: DataFrame, snapshots: DataFrame, folder: str, protoc
     return describe_tables(spark, [f"{database}.{n}" for n in ("pool_dimension", "historical_facts", "pool_dimension_versions", "asof_facts")])
 
 
+def refresh_day_totals(spark: SparkSession, facts_path: str, root: str) -> list:
+    """Bring the stored totals of a fact table up to date, reading only the days whose files have changed.
+
+    It can follow any load: appended, replaced and emptied days are noticed by the names of their files.
+    ``root`` holds the table of pool numbers and that of totals, each replaced in one step, so a
+    run that stops changes nothing or can be repeated. Returns the days read, in order, a null day last.
+    """
+    facts = read_fact_table(spark, facts_path)
+    files = spark.createDataFrame(day_files(facts), "day date, files string")
+    totals_root, pools_root = f"{root}/totals", f"{root}/pools"
+    kept, changed, gone = None, files, False
+    if committed_versions(spark, totals_root):
+        stored = read_table_version(spark, totals_root)
+        same = F.col("timestamp").eqNullSafe(F.col("day")) & (stored["files"] == files["files"])
+        # there is one row of files for each day
+        kept = stored.join(F.broadcast(files), same, "left_semi")
+        changed = files.join(stored, same, "left_anti")
+        gone = kept.count() < stored.count()
+    days = [r["day"] for r in changed.orderBy(F.asc_nulls_last("day")).collect()]
+    if kept is not None and not days and not gone:
+        return days
+
+    fresh = facts.where(F.col("timestamp").isin([d for d in days if d]) | (F.col("timestamp").isNull() & F.lit(None in days)))
+    known = read_table_version(spark, pools_root) if committed_versions(spark, pools_root) else spark.createDataFrame([], POOL_NUMBERS)
+    replace_table(known.unionByName(number_new_pools(fresh, known)), pools_root)
+    totals = day_totals(fresh, read_table_version(spark, pools_root))
+    # a day whose files hold no rows is kept without totals, so that it is not read again
+    totals = changed.join(totals, F.col("timestamp").eqNullSafe(F.col("day")), "left").withColumn("timestamp", F.col("day")).drop("day")
+    replace_table(kept.unionByName(totals) if kept is not None else totals, totals_root)
+    return days
+
+
 def fresh_fact_table(spark: SparkSession, path: str) -> str:
     """Create an empty fact table at ``path`` and return the path."""
     create_fact_table(spark, path)

@@ -14,6 +14,8 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from collections import defaultdict
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ from poolmart.sinks import paths
 from poolmart.sinks.files import spread_by
 
 DAY_COLUMN = "timestamp"
+#: Folder name that Spark gives to rows without a day.
+NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 FACT_COLUMNS = schemas.names(schemas.FACTS)
 MARKERS = "marker_id bigint, data_type string, target_date date, loaded_at string, row_count bigint"
 
@@ -43,6 +47,18 @@ def read_fact_table(spark: SparkSession, path: str, ddl: str = schemas.FACTS) ->
     return df.select(*schemas.names(ddl))
 
 
+def day_files(table: DataFrame) -> list[tuple[dt.date | None, str]]:
+    """Each day of a fact table, as it was opened, with a checksum over the names of its files.
+
+    Spark never writes two files of one name, so a day whose checksum is the same holds the same rows.
+    """
+    names = defaultdict(list)
+    for path in table.inputFiles():
+        folder, name = path.rsplit("/", 2)[1:]
+        names[folder.split("=", 1)[1]].append(name)
+    return [(None if day == NULL_DAY else as_date(day), sha256("/".join(sorted(n)).encode()).hexdigest()) for day, n in names.items()]
+
+
 def create_fact_table(spark: SparkSession, path: str, ddl: str = schemas.FACTS) -> None:
     """Create an empty day-partitioned fact table (no-op if it exists)."""
     if paths.exists(spark, path):
