@@ -15,10 +15,11 @@ from poolmart.llm.license_scan import scan_licenses
 from poolmart.llm.packing import digest_sequences, join_sequences, pack_documents
 from poolmart.llm.repeated_passages import remove_repeats
 from poolmart.llm.set_links import linked_documents
-from poolmart.llm.shards import shard_documents
+from poolmart.llm.shards import shard_documents, write_shards
 from poolmart.llm.tables import stored
 from poolmart.llm.toxicity import score_documents, train
 from poolmart.llm.whitening import whiten
+from poolmart.session import new_work_dir
 
 #: A document counts as toxic from this score on.
 TOXIC = 0.3
@@ -39,10 +40,11 @@ def held_out() -> F.Column:
 
 
 def shard_by_metadata(spark: SparkSession, root: str) -> DataFrame:
-    """Eight shards of near-equal bytes, compact in language and length, for parallel training jobs."""
-    shards = shard_documents(read(spark, root, "documents"), shards=8)
-    return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-                         F.lit(None).cast("int").alias("grown_shard"))
+    """Eight written shards of near-equal bytes, compact in language and length, and what stands where in them."""
+    written = write_shards(shard_documents(read(spark, root, "documents"), shards=8), new_work_dir(spark, "shards"))
+    text = F.coalesce("text", F.lit(""))
+    return written.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+                          F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,8 @@ covers a compact region of the metadata, and shards are about equally large.
 
 Medians are found by distributed counting: sizes are summed in bins of the range, and the bin
 that holds the median is divided again until it has a single key. All nodes of a level are
-searched together, and the driver sees one row per node and round.
+searched together, and the driver sees one row per node and round. Only sizes and metadata are searched;
+the documents themselves pass once, when each goes down the finished tree to its shard.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from poolmart.llm.tables import stored
+from poolmart.llm.tables import small_side, stored
+from poolmart.sinks.files import spread_by
 
 #: Bins per node and search round.
 BINS = 4096
@@ -24,8 +26,6 @@ BINS = 4096
 TOLERANCE = 0.002
 #: Coordinates are whole steps on a scale of this length.
 SCALE = (1 << 30) - 1
-#: Rows numbered in one task.
-NUMBERED_ROWS = 10_000
 
 
 def _position(docs: DataFrame, name: str) -> Column:
@@ -62,17 +62,21 @@ def _weighted_medians(rows: DataFrame, wanted: dict[int, float]) -> dict[int, tu
     return done
 
 
-def _split(points: DataFrame, dimensions: int, slack: float) -> DataFrame:
-    """Send the rows of every node to its two children."""
-    spark, axes = points.sparkSession, [f"axis_{k}" for k in range(dimensions)]
+def _keyed(rows: DataFrame, table: DataFrame, axes: list[str]) -> DataFrame:
+    """Add what ``table`` says of each row's node, and the row's ``key`` on the node's axis."""
+    coordinate = F.element_at(F.array(*axes), F.col("axis") + 1)
+    # texts of equal coordinates stand together by their checksum
+    return rows.join(F.broadcast(table), "node").withColumn("key", F.shiftleft(coordinate, 32) + F.col("text_crc32")).drop("axis")
+
+
+def _cuts(points: DataFrame, axes: list[str], slack: float) -> DataFrame:
+    """Where to divide every node: its widest axis, the last key that goes left, and the last tie of that key that does."""
+    spark = points.sparkSession
     widths = [(F.max(a) - F.min(a)).alias(a) for a in axes]
     nodes = points.groupBy("node").agg(F.sum("size").alias("size"), *widths).collect()
-    axis = {r["node"]: max(range(dimensions), key=lambda k: r[axes[k]]) for r in nodes}
+    axis = {r["node"]: max(range(len(axes)), key=lambda k: r[axes[k]]) for r in nodes}
     half = {r["node"]: r["size"] / 2 for r in nodes}
-    chosen = spark.createDataFrame(list(axis.items()), "node long, axis int")
-    coordinate = F.element_at(F.array(*axes), F.col("axis") + 1)
-    # texts of equal coordinates stand together by their checksum
-    keyed = points.join(F.broadcast(chosen), "node").withColumn("key", F.shiftleft(coordinate, 32) + F.col("text_crc32")).drop("axis")
+    keyed = _keyed(points, spark.createDataFrame(list(axis.items()), "node long, axis int"), axes)
     medians, cuts, crowded = _weighted_medians(keyed, half), {}, {}
     for node, (key, before, own) in medians.items():
         left = before + own if before + own - half[node] <= half[node] - before else before
@@ -85,43 +89,58 @@ def _split(points: DataFrame, dimensions: int, slack: float) -> DataFrame:
         for node, (tie, before, own) in _weighted_medians(inside, {n: half[n] - b for n, (_, b) in crowded.items()}).items():
             nearer = before + own / 2 <= half[node] - crowded[node][1]
             cuts[node] = (crowded[node][0], tie if nearer else tie - 1)
-    table = spark.createDataFrame([(n, *cut) for n, cut in cuts.items()], "node long, cut long, tie_cut long")
+    return spark.createDataFrame([(n, axis[n], *cut) for n, cut in cuts.items()], "node long, axis int, cut long, tie_cut long")
+
+
+def _descend(rows: DataFrame, cuts: DataFrame, axes: list[str]) -> DataFrame:
+    """Send every row to one of its node's two children."""
     right = (F.col("key") > F.col("cut")) | ((F.col("key") == F.col("cut")) & (F.col("tie") > F.col("tie_cut")))
-    return keyed.join(F.broadcast(table), "node").withColumn("node", F.col("node") * 2 + right.cast("long")).drop("key", "cut", "tie_cut")
+    return _keyed(rows, cuts, axes).withColumn("node", F.col("node") * 2 + right.cast("long")).drop("key", "cut", "tie_cut")
 
 
 def shard_documents(docs: DataFrame, dimensions: tuple[str, ...] = ("lang", "n_chars"),
                     target_bytes: int | None = None, shards: int = 8) -> DataFrame:
-    """Assign every document to a shard of about ``target_bytes``.
+    """All rows and columns of ``docs``, with the ``shard`` of each, from 0, of about ``target_bytes``.
 
     Without ``target_bytes`` the target is the whole size over ``shards``. A document's size is
     its UTF-8 bytes plus one. The number of shards is a power of two, as every split halves.
-    Returns ``doc_id``, ``size``, ``text_crc32``, ``shard`` from 0 and ``slot``, a gapless number
-    from 0 within the shard. Null texts have size 1; null metadata stands before all else;
-    documents of equal text and metadata stay together unless that would make shards uneven.
-    An empty table gives no rows. Columns of ``docs`` other than ``doc_id``, ``text`` and the
-    dimensions are not read.
+    Null texts have size 1; null metadata stands before all else; repeated rows share a shard, and
+    documents of equal text and metadata do unless that would make shards uneven. An empty table
+    gives no rows. Columns of ``docs`` named ``shard`` or ``slot`` give way to those of this module.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    axes = [f"axis_{k}" for k in range(len(dimensions))]
-    points = stored(docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), *[_position(docs, d).alias(a) for d, a in zip(dimensions, axes)]), "points")
-    whole = points.agg(F.sum("size"), F.count("*"), *[F.min(a) for a in axes], *[F.max(a) for a in axes]).first()
-    total, rows, low, high = whole[0] or 0, whole[1], whole[2 : 2 + len(axes)], whole[2 + len(axes) :]
-    for a, least, most in zip(axes, low, high):
-        scaled = (F.col(a) - F.lit(least)) * F.lit(SCALE / (most - least)) if least is not None and most > least else F.lit(0)
-        points = points.withColumn(a, F.coalesce(scaled, F.lit(0)).cast("long"))
-    points = points.withColumn("node", F.lit(0).cast("long")).withColumn("tie", F.shiftrightunsigned(F.xxhash64("doc_id", "text_crc32"), 2))
+    text, axes = F.coalesce(F.col("text").cast("string"), F.lit("")), [f"axis_{k}" for k in range(len(dimensions))]
+    checksum = F.crc32(F.encode(text, "UTF-8"))
+    position = [checksum.alias("text_crc32"), F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("long"), checksum), 2).alias("tie"),
+                F.lit(0).cast("long").alias("node"), *[_position(docs, d).alias(a) for d, a in zip(dimensions, axes)]]
+    points = stored(docs.select((F.octet_length(text) + 1).cast("long").alias("size"), *position), "points")
+    whole = points.agg(F.sum("size"), *[F.min(a) for a in axes], *[F.max(a) for a in axes]).first()
+    total, low, high = whole[0] or 0, whole[1 : 1 + len(axes)], whole[1 + len(axes) :]
+
+    def scaled(rows: DataFrame) -> DataFrame:
+        for a, least, most in zip(axes, low, high):
+            step = (F.col(a) - F.lit(least)) * F.lit(SCALE / (most - least)) if least is not None and most > least else F.lit(0)
+            rows = rows.withColumn(a, F.coalesce(step, F.lit(0)).cast("long"))
+        return rows
+
     target = target_bytes or ceil(total / shards) or 1
-    levels = ceil(log2(total / target)) if total > target else 0
-    for _ in range(levels):
-        points = stored(_split(points, len(dimensions), target * TOLERANCE), "points")
-
-    buckets = rows // (NUMBERED_ROWS << levels) + 1
-    points = points.withColumn("bucket", F.pmod("tie", F.lit(buckets)))
-    before = points.groupBy("node", "bucket").count().select(
-        "node", "bucket", (F.sum("count").over(Window.partitionBy("node").orderBy("bucket")) - F.col("count")).alias("before"))
-    within = F.row_number().over(Window.partitionBy("node", "bucket").orderBy("doc_id", "text_crc32"))
-    return points.withColumn("within", within).join(before, ["node", "bucket"]).select(
-        "doc_id", "size", "text_crc32", F.col("node").cast("int").alias("shard"), (F.col("before") + F.col("within") - 1).alias("slot"))
+    points, rows = scaled(points), scaled(docs.select(F.struct("*").alias("document"), *position))
+    for _ in range(ceil(log2(total / target)) if total > target else 0):
+        cuts = _cuts(points, axes, target * TOLERANCE)
+        points, rows = stored(_descend(points, cuts, axes), "points"), _descend(rows, cuts, axes)
+    kept = [F.col("document")[c].alias(c) for c in docs.columns if c.lower() not in ("shard", "slot")]
+    return rows.select(*kept, F.col("node").cast("int").alias("shard"))
+
+
+def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
+    """Write documents with their ``shard`` to a new folder, one subfolder for each shard, and read them back.
+
+    Large shards have several files. The ``slot`` of a document is its place in its shard, gapless
+    from 0: files in the order of their names, and rows as they stand in them.
+    """
+    spread_by(sharded, "shard").write.partitionBy("shard").parquet(folder, compression="zstd")
+    written = sharded.sparkSession.read.schema(sharded.schema).parquet(folder)
+    place = written.select(F.struct(*sharded.columns).alias("document"), "shard", "_metadata.file_name", "_metadata.row_index")
+    files = stored(place.groupBy("shard", "file_name").count(), "shard-files")
+    upto = F.sum("count").over(Window.partitionBy("shard").orderBy("file_name"))
+    before = small_side(files.select("shard", "file_name", (upto - F.col("count")).alias("before")), 100)
+    return place.join(before, ["shard", "file_name"]).select("document.*", (F.col("before") + F.col("row_index")).alias("slot"))

@@ -3,33 +3,70 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from poolmart.llm.packing import CapacityTree, digest_sequences, join_sequences, pack_documents, plan_best_fit
-from poolmart.llm.shards import shard_documents
+from poolmart.llm.queries import read, shard_by_metadata
+from poolmart.llm.shards import shard_documents, write_shards
 
 
-def test_shards_are_even_and_gapless(texts):
+def test_written_shards_are_even_gapless_and_whole(spark, texts, tmp_dir):
     pick = random.Random(2)
     rows = ["same text " * 5] * 300 + ["x" * pick.randrange(400) for _ in range(900)] + [None, ""]
-    found = shard_documents(texts(rows), shards=8).collect()
-    assert sorted(r.doc_id for r in found) == list(range(len(rows)))
+    docs = texts(rows).withColumn("slot", F.lit("gives way"))
+    # ids that are null or repeated
+    docs = docs.withColumn("doc_id", F.when(F.col("doc_id") != 7, F.greatest("doc_id", F.lit(3))))
+    written = write_shards(shard_documents(docs, shards=8), f"{tmp_dir}/shards")
+    found = written.collect()
+    kept = docs.drop("slot").columns
+    assert Counter(map(tuple, written.select(*kept).collect())) == Counter(map(tuple, docs.select(*kept).collect()))
     sizes, slots = Counter(), defaultdict(list)
     for r in found:
-        data = (rows[r.doc_id] or "").encode()
-        assert (r.size, r.text_crc32) == (len(data) + 1, zlib.crc32(data))
-        sizes[r.shard] += r.size
+        sizes[r.shard] += len(r.text or "") + 1
         slots[r.shard].append(r.slot)
     assert set(sizes) == set(range(8)) and max(sizes.values()) - min(sizes.values()) <= 2 * 401
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
-def test_shards_of_odd_tables(texts):
-    assert shard_documents(texts(["a"]).limit(0)).collect() == []
+def test_shards_of_odd_tables(texts, tmp_dir):
+    assert write_shards(shard_documents(texts(["a"]).limit(0)), f"{tmp_dir}/none").collect() == []
     assert [r.shard for r in shard_documents(texts([None]), target_bytes=10).collect()] == [0]
 
 
+def _tree(rows, levels, node=0):
+    """Shard of each (size, position) row, by sorting every node along its widest axis."""
+    if not levels:
+        return {position: node for _, position in rows}
+    axis = max(range(2), key=lambda k: max(p[k] for _, p in rows) - min(p[k] for _, p in rows))
+    rows = sorted(rows, key=lambda r: r[1][axis])
+    sums = [0, *accumulate(size for size, _ in rows)]
+    cut = min(range(len(sums)), key=lambda k: abs(sums[k] - sums[-1] / 2))
+    return _tree(rows[:cut], levels - 1, 2 * node) | _tree(rows[cut:], levels - 1, 2 * node + 1)
+
+
+def test_shards_equal_a_tree_built_by_sorting(spark):
+    pick = random.Random(8)
+    across, along = pick.sample(range(1, 1 << 20), 400), pick.sample(range(1, 1 << 20), 400)
+    # both axes have the same range
+    across[:2] = along[:2] = 0, 1 << 20
+    rows = [(2 * pick.randrange(300) + 1, place) for place in zip(across, along)]
+    docs = spark.createDataFrame([(k, "x" * (size - 1), *place) for k, (size, place) in enumerate(rows)], "doc_id long, text string, a long, b long")
+    found = {(r.a, r.b): r.shard for r in shard_documents(docs, ("a", "b"), shards=8).collect()}
+    assert found == _tree(rows, 3)
+
+
+def test_query_tells_what_the_shards_hold(spark, data_dir):
+    root = f"{data_dir}/odd"
+    found = shard_by_metadata(spark, root).collect()
+    docs = read(spark, root, "documents").collect()
+    digests = [(r.doc_id, len((r.text or "").encode()) + 1, zlib.crc32((r.text or "").encode())) for r in docs]
+    assert Counter((r.doc_id, r.size, r.text_crc32) for r in found) == Counter(digests)
+    assert len({(r.shard, r.slot) for r in found}) == len(docs)
+
+
 def _one_by_one(lengths, capacity):
     """Best-fit decreasing, trying every open sequence."""
     rooms = []
