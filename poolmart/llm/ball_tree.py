@@ -115,7 +115,8 @@ def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 10) -> DataFrame
     that picks the queries among its rows. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``. Ties go to the smaller ``vec_id``; with fewer than ``k`` other vectors all are
     returned. Null vectors and those with null elements take no part, and vectors are compared
-    only with those of their length. Queries and vectors meet in blocks of bounded size.
+    only with those of their length. A repeated row can be found as often as it stands there, but a
+    repeated query is searched once, by its smallest vector. Queries and vectors meet in blocks of bounded size.
     """
     usable = stored(vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<long>").alias("vector"),
                                    F.expr(is_query).alias("is_query"))
@@ -123,10 +124,9 @@ def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 10) -> DataFrame
     total, asked = usable.agg(F.count("*"), F.count_if("is_query")).first()
     shards, blocks = total // SHARD_VECTORS + 1, asked // QUERY_BLOCK + 1
     usable = usable.withColumn("length", F.size("vector")).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
-    block = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).alias("block")
-    # both sides come from one table, so one of them gets columns of its own
-    queries = usable.where("is_query").select(
-        F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), *[F.col(c).alias(c) for c in ("length", "shard")], block)
+    block = F.pmod(F.xxhash64("query_id", F.lit(1)), F.lit(blocks)).alias("block")
+    queries = usable.where("is_query").groupBy(F.col("vec_id").alias("query_id")).agg(
+        F.min("vector").alias("query"), F.min_by("length", "vector").alias("length"), F.first("shard").alias("shard")).select("*", block)
     every = usable.select("vec_id", "vector", "length", "shard", F.explode(F.sequence(*(F.lit(n).cast("long") for n in (0, blocks - 1)))).alias("block"))
 
     keys = ["length", "shard", "block"]

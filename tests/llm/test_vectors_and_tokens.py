@@ -6,6 +6,7 @@ import numpy as np
 
 from poolmart.llm import ball_tree
 from poolmart.llm.ball_tree import nearest_vectors
+from poolmart.llm.queries import most_similar_vectors, read
 from poolmart.llm.token_files import count_tokens
 
 
@@ -34,6 +35,24 @@ def test_search_of_few_and_large_vectors(spark):
     assert nearest_vectors(few.limit(0), "true").count() == 0
 
 
+def test_repeated_queries_are_searched_once(spark):
+    rows = [(0, [2, 1]), (0, [2, 1]), (1, [3, 0]), (1, [3, 0]), (2, [1, 1]), (3, [0, 1])]
+    found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, vector array<long>"), "vec_id = 0", k=3).orderBy("rank").collect()
+    assert [(r["rank"], r.vec_id, r.score) for r in found] == [(1, 1, 6), (2, 1, 6), (3, 2, 3)]
+
+
+def test_embeddings_are_compared_in_whole_steps(spark, data_dir):
+    root = f"{data_dir}/odd"
+    rows = [(r.vec_id, np.floor(1024 * np.array(r.embedding, float)).astype(int)) for r in read(spark, root, "embeddings").collect()
+            if r.vec_id is not None and r.embedding and None not in r.embedding and np.isfinite(r.embedding).all()]
+    queries = {k: v for k, v in rows if k % 100 == 0}
+    wanted = {q: sorted(((int(v @ own), k) for k, v in rows if k != q and len(v) == len(own)), key=lambda x: (-x[0], x[1]))[:10] for q, own in queries.items()}
+    got = {q: [] for q in queries}
+    for r in most_similar_vectors(spark, root).orderBy("query_id", "rank").collect():
+        got[r.query_id].append((r.score, r.vec_id))
+    assert queries and got == wanted
+
+
 def test_token_files(spark, tmp_dir):
     pick, wanted = random.Random(6), []
     for number, lengths in enumerate([[3, 0, 170, 49, 1], [], [50, 50], [120]]):
