@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from poolmart import schemas, tables
 from poolmart.functions import addresses, hashing, jsoncols, measures, names, times, tokens
 from poolmart.operators import facts as facts_ops
-from poolmart.operators import day_totals, dimension, monitoring, quality, reports, versions
+from poolmart.operators import day_totals, dimension, lineage, monitoring, quality, reports, versions
 from poolmart.operators.dimension import latest_snapshot, pool_dimension as build_dimension
 from poolmart.plans import jobs
 from poolmart.session import new_work_dir, use_utc
@@ -393,6 +393,15 @@ def refresh_from_responses(
     return jobs.refresh_from_responses(_responses(spark, root), stored_snapshots, stored_points, target, protocols)
 
 
+def trace_facts(spark: SparkSession, root: str, protocols=None) -> DataFrame:
+    """The stored record or API response behind each fact that a refresh from responses publishes."""
+    _prep(spark)
+    r = _responses(spark, root)
+    return lineage.trace_facts(
+        _points(spark, root), responses.chart_points(r, keep_source=True),
+        _snapshots(spark, root), responses.pool_snapshot_rows(r, keep_source=True).drop("_pos"), protocols)
+
+
 # ---------------------------------------------------------------- monitoring
 
 def daily_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from poolmart import schemas, tables
+from poolmart.operators import lineage
 from poolmart.operators.quality import daily_gate
-from poolmart.plans import jobs
+from poolmart.plans import entry_points as ep, jobs
 from poolmart.sinks.catalog import publish_table
 from poolmart.sources.fields import response_fields
 from poolmart.sources.responses import chart_points, pool_catalog_rows, pool_snapshot_rows, protocol_rows, protocol_tvl_points
@@ -99,6 +100,38 @@ def test_a_dry_run_tells_what_the_refresh_then_changes(spark, run, tmp_dir):
     assert told[None]["reasons"] == ["null_timestamp"]
 
 
+def test_facts_name_the_responses_they_came_from(spark, run, data_dir):
+    responses, snapshots, points = run
+    again = responses.where("response_id = 2").withColumn("response_id", F.lit(5).cast("long"))
+    charts = chart_points(responses.union(again), keep_source=True)
+    found = lineage.trace_facts(points, charts, snapshots, pool_snapshot_rows(responses, keep_source=True).drop("_pos"))
+    named = {(r["source_pool_id"], r["timestamp"] and r["timestamp"].day): (r["tvl_usd"], r["point_response_id"]) for r in found.collect()}
+    assert named == {("p0", 20): (1.0, None), ("p0", 21): (1.0, None), ("p1", 20): (2.0, None), ("p1", 21): (2.0, None), ("p1", None): (3.0, None),
+                     ("p2", 20): (3.0, None), ("p2", 21): (7.0, 2), ("p2", 22): (8.0, 2), ("p9", 21): (7.0, 3)}
+    assert {(r["snapshot_date"], r["snapshot_response_id"]) for r in found.collect()} == {(dt.date(2024, 12, 23), 1)}
+    # what the responses brought is stored after a refresh
+    later = lineage.trace_facts(points.union(chart_points(responses)), charts, snapshots, pool_snapshot_rows(responses, keep_source=True).drop("_pos"))
+    assert later.where("point_response_id is not null").count() == 0
+
+
+def test_traced_facts_are_those_of_a_refresh(spark, data_dir, tmp_dir):
+    root = os.path.join(data_dir, "odd")
+    traced, columns = ep.trace_facts(spark, root).persist(), ["timestamp", "source_pool_id", "tvl_usd"]
+    facts = ep.refresh_from_responses(spark, root, target=f"{tmp_dir}/refresh")
+    assert rows_of(traced.select(*columns).collect()) == rows_of(facts.select(*columns).collect())
+    bodies = {r["response_id"]: r for r in tables.api_responses(spark, root).collect()}
+    named = traced.where("point_response_id is not null").collect()
+    for r in named:
+        source = bodies[r["point_response_id"]]
+        assert (source["request_key"], source["fetched_at"]) == (r["source_pool_id"], r["fetched_at"])
+        assert r["point_timestamp"] in [p["timestamp"] for p in _records("chart", source["body"])]
+    for r in traced.select("source_pool_id", "snapshot_response_id").distinct().collect():
+        if r["snapshot_response_id"] is not None:
+            assert r["source_pool_id"] in [p["pool"] for p in _records("poolsOld", bodies[r["snapshot_response_id"]]["body"])]
+    assert named
+    traced.unpersist()
+
+
 def test_published_tables_are_found_by_name(spark, run, tmp_dir):
     _, snapshots, points = run
     spark.sql(f"CREATE DATABASE IF NOT EXISTS shown LOCATION '{tmp_dir}/shown'")
