@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from poolmart.llm.tables import components, map_texts, small_side, stored
+from poolmart.llm.tables import components, held_rows, map_texts, small_side, stored
 from poolmart.llm.words import SPACES, find_words, mix, shingles, spans, text_slices
 
 #: A block of a family holds about this many sets and elements.
@@ -192,7 +192,7 @@ def linked_documents(docs: DataFrame, id_column: str = "doc_id", text_column: st
     parts = (sets.join(small_side(copies, 16), "doc_id", "left_anti").select("doc_id", F.inline("parts"))
              .select("doc_id", "need", F.explode("keys").alias("part")))
     held = stored(parts.groupBy("part").count().where("count > 1").select("part"), "held-parts")
-    shared = stored(parts.join(small_side(held, 16), "part", "left_semi"), "shared-parts")
+    shared = stored(held_rows(parts, "part", held), "shared-parts")
     # the last bit of need tells the two lists of a set apart
     similar = shared.groupBy("doc_id", "need").count().where("count >= need div 2").select("doc_id", "need")
     meeting = stored(shared.join(similar, ["doc_id", "need"]).select("part", F.col("doc_id").alias("a")), "meeting-sets")

@@ -15,6 +15,9 @@ BATCH_ROWS = 1000
 #: A table is sent to every executor only if it is known to be no larger.
 BROADCAST_BYTES = 32 << 20
 
+#: A bitmap of hashes has 2 to the power of this many bits, which are 64 MB.
+FILTER_BITS = 29
+
 
 def stored(df: DataFrame, name: str, codec: str | None = None) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, so that later steps restart from files."""
@@ -34,6 +37,25 @@ def small_side(df: DataFrame, row_bytes: int) -> DataFrame:
     return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df
 
 
+def held_rows(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose hash in the long ``column`` is one of ``keys``, a stored table of that column.
+
+    If the keys are too many to be sent to every executor, a bitmap of fixed size is sent first. It rules
+    out most other rows before the shuffle, and the join decides on the rest. Hashes must be evenly spread.
+    """
+    small = small_side(keys, 16)
+    if small is not keys:
+        return df.join(small, column, "left_semi")
+    bit = F.shiftrightunsigned(column, 64 - FILTER_BITS)
+    maps = stored(keys.groupBy(F.bitmap_bucket_number(bit).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("_bits")), "held-bits")
+    at = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substr("_bits", (F.shiftright(at, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    may_be = byte.bitwiseAND(F.element_at(F.array(*[F.lit(1 << k) for k in range(8)]), (at % 8 + 1).cast("int"))) != 0
+    likely = df.join(F.broadcast(maps), F.bitmap_bucket_number(bit) == F.col("_bucket")).where(may_be).select(*df.columns)
+    return likely.join(keys, column, "left_semi")
+
+
 def components(links: DataFrame) -> DataFrame:
     """Smallest node reachable from each linked node.
 

@@ -4,8 +4,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from poolmart.llm import set_links
+from poolmart.llm import set_links, tables
 from poolmart.llm.set_links import linked_documents
 
 
@@ -59,3 +60,12 @@ def test_linked_sets_share_the_stated_number_of_parts():
 
 def test_empty_table(texts):
     assert linked_documents(texts(["a"]).limit(0)).collect() == []
+
+
+def test_most_rows_are_ruled_out_before_many_keys_are_joined(spark, monkeypatch):
+    monkeypatch.setattr(tables, "BROADCAST_BYTES", 0)
+    rows = spark.range(20_000).select("id", F.xxhash64("id").alias("key"))
+    keys = tables.stored(rows.where("id % 100 = 7").select("key"), "keys")
+    found = tables.held_rows(rows, "key", keys)
+    assert {r.id for r in found.collect()} == set(range(7, 20_000, 100))
+    assert "bitmap_bucket_number" in found._jdf.queryExecution().optimizedPlan().toString()
