@@ -68,4 +68,4 @@ def test_most_rows_are_ruled_out_before_many_keys_are_joined(spark, monkeypatch)
     keys = tables.stored(rows.where("id % 100 = 7").select("key"), "keys")
     found = tables.held_rows(rows, "key", keys)
     assert {r.id for r in found.collect()} == set(range(7, 20_000, 100))
-    assert "bitmap_bucket_number" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert "_bits" in found._jdf.queryExecution().optimizedPlan().toString()
