@@ -156,6 +156,14 @@ def test_shares_of_a_chain_add_up(spark):
     assert found == {("A", "x"): 0.25, ("A", "y"): 0.75, (None, "x"): 1.0, ("B", "x"): None}
 
 
+def test_daily_tvl_shuffles_the_facts_once(spark):
+    day = dt.date(2024, 1, 1)
+    facts = [(day, "A", "x", 1.0, "p1"), (day, "A", "x", 1.0, "p1"), (day, "A", "x", None, "p2"), (day, None, None, None, "p3"), (None, "A", "x", 9.0, "p5")]
+    table = spark.createDataFrame(facts, "timestamp date, chain string, protocol_slug string, tvl_usd double, source_pool_id string")
+    assert {tuple(r) for r in reports.protocol_daily_tvl(table).collect()} == {(day, "x", "A", 2.0, 2), (day, None, None, 0.0, 1)}
+    assert reports.protocol_daily_tvl(table)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_one_protocol_by_slug(spark, data_dir):
     top = ep.lookup_protocol(spark, f"{data_dir}/sf0.01").first()
     assert top["slug"] == ep.top_protocols(spark, f"{data_dir}/sf0.01").first()["slug"]
