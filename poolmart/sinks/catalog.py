@@ -43,7 +43,7 @@ def publish_table(df: DataFrame, name: str, folder: str, description: str, colum
 
     The rows are written to a new version under ``folder`` first. Only then is the name pointed at
     them, so a table that can't be built leaves the published one as it was. Rows of one value of
-    ``cluster_by`` share files, which lets queries on it skip the rest.
+    ``cluster_by``, or of one month if it is a date, share files, which lets queries on it skip the rest.
     """
     spark = df.sparkSession
     version = replace_table(spread_by(df, cluster_by) if cluster_by else df, folder)

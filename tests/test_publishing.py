@@ -13,6 +13,7 @@ from poolmart.operators import lineage
 from poolmart.operators.quality import daily_gate
 from poolmart.plans import entry_points as ep, jobs
 from poolmart.sinks.catalog import publish_table
+from poolmart.sinks.files import spread_by
 from poolmart.sources.fields import response_fields
 from poolmart.sources.responses import chart_points, pool_catalog_rows, pool_snapshot_rows, protocol_rows, protocol_tvl_points
 from tests.compare import rows_of
@@ -153,3 +154,15 @@ def test_published_tables_are_found_by_name(spark, run, tmp_dir):
     publish_table(facts.select("chain"), "shown.historical_facts", f"{tmp_dir}/tables/historical_facts", "Pool's chain", {"chain": "It's \\ here"})
     assert spark.table("shown.historical_facts").columns == ["chain"] and spark.catalog.listColumns("shown.historical_facts")[0].description == "It's \\ here"
     spark.sql("DROP DATABASE shown CASCADE")
+
+
+def test_days_are_brought_together_by_month(spark):
+    days = spark.sql("SELECT explode(sequence(DATE'2024-03-01', DATE'2024-04-30')) AS day, 'a' AS pool")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spread = spread_by(days, "day")
+        assert spread.columns == days.columns
+        placed = spread.select(F.trunc("day", "month").alias("month"), F.spark_partition_id().alias("part")).collect()
+        assert sorted(Counter((r["month"], r["part"]) for r in placed).values()) == [30, 31]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
