@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poolmart.sinks.files import spread_by
 from poolmart.sinks.tables import replace_table
 
 #: What a column of the dimension and fact tables means.
@@ -46,7 +45,7 @@ def publish_table(df: DataFrame, name: str, folder: str, description: str, colum
     ``cluster_by``, or of one month if it is a date, share files, which lets queries on it skip the rest.
     """
     spark = df.sparkSession
-    version = replace_table(spread_by(df, cluster_by) if cluster_by else df, folder)
+    version = replace_table(df, folder, cluster_by)
     place = _text(f"{folder}/versions/{version}")
     declared = ", ".join(f"`{f.name}` {f.dataType.simpleString()} COMMENT {_text(columns[f.name])}" for f in df.schema.fields)
     if spark.catalog.tableExists(name):

@@ -141,3 +141,11 @@ def test_versioned_refresh_rerun_replaces(spark, data_dir, tmp_dir):
     assert len(committed_versions(spark, f"{target}/dimension")) == 2
     dim = read_table_version(spark, f"{target}/dimension", schemas.VERSIONED_DIMENSION)
     assert rows_of(dim.collect()) == rows_of(versions.rebuild(tables.pool_snapshots(spark, root)).collect())
+
+
+def test_versioned_refresh_keeps_a_month_of_facts_together(spark, data_dir, tmp_dir):
+    facts = ep.versioned_refresh(spark, os.path.join(data_dir, "sf0.001"), target=f"{tmp_dir}/refresh")
+    placed = facts.select("timestamp", F.trunc("timestamp", "month").alias("month"), F.input_file_name().alias("file"))
+    found = placed.groupBy("month").agg(F.count_distinct("timestamp").alias("days"), F.count_distinct("file").alias("files")).collect()
+    assert max(r["days"] for r in found) > 1 and {r["files"] for r in found} == {1}
+    assert all(name.endswith(".zstd.parquet") for name in facts.inputFiles())
